@@ -29,26 +29,35 @@ def cnpj_digits(raw) -> Column:
     return F.regexp_replace(F.coalesce(_col(raw), F.lit("")), "[^0-9]", "")
 
 
-def _digit(s: Column, pos: int) -> Column:
-    # Numeric value of the ASCII digit at 1-based position pos.
-    return F.ascii(F.substring(s, pos, 1)) - F.lit(48)
+def _weighted_sql(d: str, weights) -> str:
+    return " + ".join(f"(ascii(substr({d}, {i + 1}, 1)) - 48) * {w}" for i, w in enumerate(weights))
 
 
-def _check_digit(s: Column, weights) -> Column:
-    total = sum((_digit(s, i + 1) * F.lit(w) for i, w in enumerate(weights)), F.lit(0))
-    r = F.pmod(total, F.lit(11))
-    return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
+def _check_digit_sql(d: str, weights) -> str:
+    r = f"pmod({_weighted_sql(d, weights)}, 11)"
+    return f"(CASE WHEN {r} < 2 THEN 0 ELSE 11 - {r} END)"
 
 
-def cnpj_is_valid(raw) -> Column:
-    """True when the tax id has 14 digits, not all equal, and both check digits hold.
+def _validity_sql(d: str) -> str:
+    return (
+        f"coalesce(CASE WHEN length({d}) = 14 AND {d} <> repeat(substr({d}, 1, 1), 14) THEN "
+        f"{_check_digit_sql(d, CNPJ_WEIGHTS_13)} = ascii(substr({d}, 13, 1)) - 48 AND "
+        f"{_check_digit_sql(d, CNPJ_WEIGHTS_14)} = ascii(substr({d}, 14, 1)) - 48 END, false)"
+    )
+
 
-    Punctuation is ignored; shorter values are never padded. Never null.
+def cnpj_digits_valid(digits: str) -> Column:
+    """Validity of a digits-only tax-id column named ``digits``.
+
+    14 digits, not all equal, and both check digits hold. Written as one SQL
+    expression so the plan stays small; never null.
     """
-    d = cnpj_digits(raw)
-    well_formed = (F.length(d) == 14) & (d != F.repeat(F.substring(d, 1, 1), 14))
-    checks = (_check_digit(d, CNPJ_WEIGHTS_13) == _digit(d, 13)) & (
-        _check_digit(d, CNPJ_WEIGHTS_14) == _digit(d, 14)
-    )
-    # Evaluate the check digits only on well-formed values.
-    return F.coalesce(F.when(well_formed, checks), F.lit(False))
+    return F.expr(_validity_sql(f"`{digits}`"))
+
+
+def cnpj_is_valid(raw: str) -> Column:
+    """Validity of the raw tax-id column named ``raw``; punctuation is ignored.
+
+    Shorter values are never padded. Never null.
+    """
+    return F.expr(_validity_sql(f"regexp_replace(coalesce(`{raw}`, ''), '[^0-9]', '')"))

@@ -15,28 +15,26 @@ MONEY = "decimal(18,2)"
 # comma has become a point: optional sign, digits, optional fraction and
 # optional exponent. 'inf', 'NaN', '1_000' and 'R$ 1,00' do not qualify.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_SQL = PLAIN_NUMBER.replace("\\", "\\\\")
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_brl_amount(text) -> Column:
-    """Parse a Brazilian money cell into ``decimal(18,2)``.
+def parse_brl_amount(text: str) -> Column:
+    """Parse the Brazilian money cell column named ``text`` into ``decimal(18,2)``.
 
     Every '.' is a thousands separator and is removed; ',' is the decimal
     mark. Surrounding white space is ignored. Anything that is not a plain
     number, and any magnitude of 10^16 or more, gives 0. Rounding to cents is
     half away from zero on the exact decimal text.
     """
-    t = _col(text)
-    s = F.regexp_replace(
-        F.replace(F.replace(t, F.lit("."), F.lit("")), F.lit(","), F.lit(".")),
-        r"^\s+|\s+$",
-        "",
+    s = f"regexp_replace(replace(replace(`{text}`, '.', ''), ',', '.'), '^\\\\s+|\\\\s+$', '')"
+    return F.expr(
+        f"coalesce(CASE WHEN {s} RLIKE '{PLAIN_NUMBER_SQL}' THEN try_cast({s} AS {MONEY}) END, "
+        f"CAST(0 AS {MONEY}))"
     )
-    parsed = F.when(s.rlike(PLAIN_NUMBER), s.try_cast(MONEY))
-    return F.coalesce(parsed, F.lit(0).cast(MONEY))
 
 
 def money(c) -> Column:

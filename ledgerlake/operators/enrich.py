@@ -74,9 +74,14 @@ def enrich_without_registry(totals: DataFrame) -> DataFrame:
     )
 
 
-def enrich(totals: DataFrame, reg_table: DataFrame) -> DataFrame:
-    """Registry enrichment, or placeholders when the registry has no rows."""
-    if reg_table.isEmpty():
+def enrich(totals: DataFrame, reg_table: DataFrame, registry_present: bool = True) -> DataFrame:
+    """Registry enrichment, or placeholders when the registry has no rows.
+
+    ``registry_present`` is whether the raw registry has any row; every raw
+    row yields a deduplicated entry, so checking the raw table is enough and
+    costs no aggregation.
+    """
+    if not registry_present:
         return enrich_without_registry(totals)
     return enrich_with_registry(totals, reg_table)
 

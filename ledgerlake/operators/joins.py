@@ -1,13 +1,20 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Join helpers for a side expected to be small.
+
+Spark picks the join strategy from sizes: a side whose estimated size (or,
+with adaptive execution, its measured shuffle output) is under
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, anything larger is
+joined with a shuffle. ``join_checked`` relies on that check by default and
+adds no hint. Where plan statistics are unknown (for instance after Python
+batch functions), ``verify=True`` measures the row count first and hints a
+broadcast only below ``max_rows``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped to every executor. A registry or a
-# per-quarter aggregate sits far below this; anything larger is joined with a
-# shuffle (sort-merge, or whatever AQE re-plans at run time).
+# Largest side, in rows, that a verified join broadcasts.
 BROADCAST_MAX_ROWS = 200_000
 
 
@@ -21,12 +28,15 @@ def join_checked(
     small: DataFrame,
     on,
     how: str = "left",
+    verify: bool = False,
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` only when its size is checked.
+    """``big.join(small, on, how)`` where ``small`` is broadcast only after a size check.
 
-    The row count is measured on the data itself, with a limit so a large side
-    costs no full scan; beyond the bound the join falls back to a shuffle join.
+    Without ``verify`` the check is Spark's own (estimated and run-time
+    sizes against the broadcast threshold); with it, the rows are counted.
+    Beyond the bound the join is a shuffle join.
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
-    return big.join(side, on, how)
+    if verify and fits_broadcast(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -22,8 +22,13 @@ CSV_SUFFIXES = (".csv", ".CSV")
 
 
 def distinct_lines(ledger: DataFrame, *cols: str) -> DataFrame:
-    """One row per ledger line with the requested columns; copies count once."""
-    return ledger.select(*LINE_KEY, *cols).dropDuplicates(LINE_KEY)
+    """One row per ledger line with the requested columns; copies count once.
+
+    Copies of a line are identical in every column, so removing duplicates of
+    the projected columns equals keeping one row per (source_file, line_no);
+    it plans as a hash aggregate with map-side combining.
+    """
+    return ledger.select(*LINE_KEY, *cols).distinct()
 
 
 def is_expense_account(account="account", prefix: str = EXPENSE_PREFIX):
@@ -102,7 +107,7 @@ def cleaned_expense_lines(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> Da
         year_from_folder("folder").alias("year"),
         parse_brl_amount("amount_text").alias("amount"),
     )
-    return cleaned.dropDuplicates(LINE_KEY)
+    return cleaned.distinct()
 
 
 def totals_from_lines(lines: DataFrame) -> DataFrame:

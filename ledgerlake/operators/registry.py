@@ -17,7 +17,7 @@ from ledgerlake.functions.ids import (
     CNPJ_WEIGHTS_14,
     clean_registration_id,
     cnpj_digits,
-    cnpj_is_valid,
+    cnpj_digits_valid,
 )
 from ledgerlake.operators.ledger import CLEAN_REG_SQL_EXPR
 
@@ -46,7 +46,8 @@ def with_cnpj_digits(df: DataFrame) -> DataFrame:
 
 
 def with_cnpj_validity(df: DataFrame, name: str = "valid") -> DataFrame:
-    return df.withColumns({"cnpj_digits": cnpj_digits("cnpj"), name: cnpj_is_valid("cnpj")})
+    """Add ``cnpj_digits`` and its check-digit validity (digits computed once)."""
+    return with_cnpj_digits(df).withColumn(name, cnpj_digits_valid("cnpj_digits"))
 
 
 def registry_table(registry: DataFrame) -> DataFrame:

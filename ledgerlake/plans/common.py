@@ -26,8 +26,17 @@ def totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.quarterly_totals(ledger(spark, tables_dir))
 
 
+def registry_present(spark: SparkSession, tables_dir: str) -> bool:
+    """Whether the registry has any row (reads at most one row)."""
+    return not registry(spark, tables_dir).isEmpty()
+
+
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.enrich(totals(spark, tables_dir), registry_table(spark, tables_dir))
+    return E.enrich(
+        totals(spark, tables_dir),
+        registry_table(spark, tables_dir),
+        registry_present(spark, tables_dir),
+    )
 
 
 def validated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +46,13 @@ def validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table: one validated row per operator and quarter (with source_file)."""
     return E.dedup_quarters(E.serving_projection(validated(spark, tables_dir)))
+
+
+def serving_checkpointed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table written once to the shared checkpoint folder.
+
+    For jobs that read the serving table several times: the ledger is scanned
+    once, and lineage is cut so a lost executor does not recompute the ledger.
+    """
+    S.ensure_checkpoint_dir(spark)
+    return serving(spark, tables_dir).checkpoint(eager=True)

@@ -129,19 +129,20 @@ def dedup_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def etl_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry entries, validated rows and duplicates removed by the expense job."""
-    registry_rows = C.registry_table(spark, tables_dir).agg(F.count(F.lit(1)).alias("n"))
-    valid = C.validated(spark, tables_dir)
-    validated_rows = valid.agg(F.count(F.lit(1)).alias("n"))
-    served = E.dedup_quarters(E.serving_projection(valid)).agg(F.count(F.lit(1)).alias("n"))
-    counts = (
-        registry_rows.select(F.col("n").alias("registry_rows"))
-        .unionByName(validated_rows.select(F.col("n").alias("validated_rows")), allowMissingColumns=True)
-        .unionByName(served.select(F.col("n").alias("served_rows")), allowMissingColumns=True)
-        .agg(
-            F.coalesce(F.max("registry_rows"), F.lit(0)).alias("registry_rows"),
-            F.coalesce(F.max("validated_rows"), F.lit(0)).alias("validated_rows"),
-            F.coalesce(F.max("served_rows"), F.lit(0)).alias("served_rows"),
-        )
+    return counts_of(C.registry_table(spark, tables_dir), C.validated(spark, tables_dir))
+
+
+def counts_of(reg_table: DataFrame, valid: DataFrame) -> DataFrame:
+    """One row of pipeline counts from the registry table and the validated totals."""
+    served = E.dedup_quarters(E.serving_projection(valid))
+    n = F.count(F.lit(1))
+    parts = (
+        reg_table.agg(n.alias("registry_rows"))
+        .unionByName(valid.agg(n.alias("validated_rows")), allowMissingColumns=True)
+        .unionByName(served.agg(n.alias("served_rows")), allowMissingColumns=True)
+    )
+    counts = parts.agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("registry_rows", "validated_rows", "served_rows")]
     )
     return counts.select(
         F.col("registry_rows").cast("bigint"),

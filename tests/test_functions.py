@@ -39,7 +39,7 @@ AMOUNTS = [
 
 
 def test_parse_brl_amount(spark):
-    got = _one_col(spark, [a for a, _ in AMOUNTS], money.parse_brl_amount)
+    got = _one_col(spark, [a for a, _ in AMOUNTS], lambda c: money.parse_brl_amount("v"))
     assert got == [Decimal(e) for _, e in AMOUNTS]
 
 
@@ -64,7 +64,7 @@ INVALID = [
 
 
 def test_cnpj_validity(spark):
-    got = _one_col(spark, VALID + INVALID, ids.cnpj_is_valid)
+    got = _one_col(spark, VALID + INVALID, lambda c: ids.cnpj_is_valid("v"))
     assert got == [True] * len(VALID) + [False] * len(INVALID)
 
 
@@ -95,7 +95,7 @@ def test_cnpj_changing_a_check_digit_invalidates(spark):
         d14 = 0 if r2 < 2 else 11 - r2
         good = base + str(d13) + str(d14)
         vals += [good, good[:12] + str((d13 + 1) % 10) + str(d14), good[:13] + str((d14 + 3) % 10)]
-    got = _one_col(spark, vals, ids.cnpj_is_valid)
+    got = _one_col(spark, vals, lambda c: ids.cnpj_is_valid("v"))
     assert got == [_reference_check(v) for v in vals]
 
 
