@@ -24,12 +24,15 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version, or None when nothing has been published."""
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Highest committed version (optionally below ``below``), or None when there is none."""
     try:
-        row = spark.read.parquet(_commits(root)).agg(F.max("version").alias("v")).first()
+        commits = spark.read.parquet(_commits(root))
     except AnalysisException:
         return None
+    if below is not None:
+        commits = commits.where(F.col("version") < below)
+    row = commits.agg(F.max("version").alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])
 
 
