@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import money
+from ledgerlake.operators.enrich import ENRICHED_CTE
 from ledgerlake.functions.search import (
     ascii_fold,
     like_pattern_col,
@@ -204,18 +205,23 @@ def _term_grams(specs: DataFrame) -> DataFrame:
     return specs.select("target", "term", gram.alias("gram"), F.char_length(gram).alias("n"))
 
 
+def _grams_of_length(folded: Column, length: Column, n: int) -> Column:
+    """Array of (n, gram) structs for every length-n substring of ``folded``."""
+    starts = F.filter(
+        F.sequence(F.lit(1), F.greatest(length - (n - 1), F.lit(1))),
+        lambda s: s + (n - 1) <= length,
+    )
+    return F.transform(
+        starts, lambda s: F.struct(F.lit(n).alias("n"), F.substring(folded, s, n).alias("gram"))
+    )
+
+
 def _text_grams(texts: DataFrame) -> DataFrame:
     """Every distinct n-gram (n = 0..GRAM) of each folded searchable text."""
-    length = F.char_length("folded")
+    folded = F.col("folded")
+    length = F.char_length(folded)
     grams = [F.array(F.struct(F.lit(0).alias("n"), F.lit("").alias("gram")))]
-    for n in range(1, GRAM + 1):
-        starts = F.sequence(F.lit(1), F.greatest(length - (n - 1), F.lit(1)))
-        grams.append(
-            F.transform(
-                F.filter(starts, lambda s, n=n: s + (n - 1) <= length),
-                lambda s, n=n: F.struct(F.lit(n).alias("n"), F.substring("folded", s, n).alias("gram")),
-            )
-        )
+    grams += [_grams_of_length(folded, length, n) for n in range(1, GRAM + 1)]
     exploded = texts.select(
         "target", "text", "folded", F.explode(F.array_distinct(F.concat(*grams))).alias("g")
     )
@@ -369,3 +375,127 @@ def history_for(serving: DataFrame, keys: DataFrame) -> DataFrame:
     picked = join_checked(serving, keys.select("cnpj"), "cnpj", "left_semi")
     return history_table(picked).drop("cnpj").orderBy(F.asc_nulls_first("year"), "quarter")
 
+
+
+# Reference SQL (DuckDB) over views ledger_lines, operator_registry and api_requests.
+
+_UP = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOW = "abcdefghijklmnopqrstuvwxyz"
+
+
+def _like_sql(text: str, term: str) -> str:
+    return (
+        f"translate({text}, '{_UP}', '{_LOW}') LIKE "
+        f"'%' || replace({term}, '\\', '\\\\') || '%' ESCAPE '\\'"
+    )
+
+
+SEARCH_ALL_SQL = f"""WITH {ENRICHED_CTE}
+SELECT reg_id, year, quarter, cnpj, legal_name, state, total FROM serving"""
+
+COUNT_OPERATORS_ALL_SQL = f"""WITH {ENRICHED_CTE}
+SELECT count(DISTINCT cnpj) AS operators FROM serving"""
+
+_GROUPS_CTE = """
+groups AS (
+  SELECT cnpj, CAST(sum(total) AS DECIMAL(18,2)) AS total,
+         arg_min(reg_id, reg_id) AS reg_id, arg_min(legal_name, reg_id) AS legal_name,
+         arg_min(state, reg_id) AS state, arg_min(category, reg_id) AS category
+  FROM serving GROUP BY cnpj
+)"""
+
+OPERATOR_LISTING_EXPORT_SQL = f"""WITH {ENRICHED_CTE}, {_GROUPS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY legal_name COLLATE "C" NULLS FIRST, cnpj COLLATE "C")
+            AS INTEGER) AS position, reg_id, cnpj, legal_name, state, total
+FROM groups"""
+
+LIST_OPERATORS_SQL = f"""WITH {ENRICHED_CTE}, {_GROUPS_CTE},
+numbered AS (
+  SELECT CAST(row_number() OVER (ORDER BY legal_name COLLATE "C" NULLS FIRST, cnpj COLLATE "C")
+              AS INTEGER) AS position, reg_id, cnpj, legal_name, state, total
+  FROM groups
+)
+SELECT * FROM numbered WHERE position BETWEEN 1 AND {DEFAULT_LIMIT}"""
+
+_TOP_CNPJ = "(SELECT cnpj FROM groups ORDER BY total DESC, cnpj COLLATE \"C\" LIMIT 1)"
+
+OPERATOR_DETAIL_TOP_SQL = f"""WITH {ENRICHED_CTE}, {_GROUPS_CTE}
+SELECT reg_id, cnpj, legal_name, state, category, total FROM groups WHERE cnpj = {_TOP_CNPJ}"""
+
+OPERATOR_HISTORY_TOP_SQL = f"""WITH {ENRICHED_CTE}, {_GROUPS_CTE}
+SELECT year, quarter, period_label, CAST(sum(total) AS DECIMAL(18,2)) AS amount
+FROM serving WHERE cnpj = {_TOP_CNPJ}
+GROUP BY year, quarter, period_label"""
+
+BATCH_DETAIL_REQUESTS_SQL = f"""WITH {ENRICHED_CTE}, {_GROUPS_CTE}
+SELECT r.request_id, r.cnpj, g.reg_id IS NOT NULL AS found, g.reg_id, g.legal_name, g.state,
+       g.category, g.total
+FROM api_requests r LEFT JOIN groups g ON g.cnpj = r.cnpj
+WHERE r.endpoint = 'detail'"""
+
+BATCH_HISTORY_REQUESTS_SQL = f"""WITH {ENRICHED_CTE},
+hist AS (
+  SELECT cnpj, year, quarter, period_label, CAST(sum(total) AS DECIMAL(18,2)) AS amount
+  FROM serving GROUP BY cnpj, year, quarter, period_label
+)
+SELECT r.request_id, h.year, h.quarter, h.period_label, h.amount
+FROM api_requests r JOIN hist h ON h.cnpj = r.cnpj
+WHERE r.endpoint = 'history'"""
+
+_REQ_CTE = """
+req AS (
+  SELECT request_id,
+         CAST(coalesce(page, 1) AS BIGINT) AS p, CAST(coalesce(page_size, 10) AS BIGINT) AS n,
+         coalesce(field, 'razao') AS f, q,
+         CASE WHEN sort IN ('desc', 'asc') THEN sort ELSE 'name' END AS mode
+  FROM api_requests WHERE endpoint = 'list'
+)"""
+
+INVALID_REQUESTS_SQL = f"""WITH {_REQ_CTE}
+SELECT request_id, CASE WHEN p < 1 THEN 'page' ELSE 'page_size' END AS reason
+FROM req WHERE NOT (p >= 1 AND n BETWEEN 1 AND 100)"""
+
+BATCH_LIST_REQUESTS_SQL = f"""WITH {ENRICHED_CTE}, {_REQ_CTE},
+norm AS (
+  SELECT request_id, p, n, mode,
+         CASE WHEN f IN ('razao', 'geral') THEN 'name' WHEN f = 'cnpj' THEN 'cnpj'
+              WHEN f = 'uf' THEN 'state' WHEN f = 'registro' THEN 'reg' END AS target,
+         CASE WHEN f = 'cnpj' THEN translate(q, './-', '') ELSE q END AS raw_term
+  FROM req WHERE p >= 1 AND n BETWEEN 1 AND 100
+),
+spec AS (
+  SELECT request_id, p, n, mode,
+         CASE WHEN target IS NOT NULL AND coalesce(raw_term, '') <> '' THEN target ELSE 'all' END
+           AS target,
+         CASE WHEN target IS NOT NULL AND coalesce(raw_term, '') <> ''
+              THEN translate(raw_term, '{_UP}', '{_LOW}') ELSE '' END AS term
+  FROM norm
+),
+listings AS (SELECT DISTINCT target, term, mode FROM spec),
+matched AS (
+  SELECT l.target, l.term, l.mode, s.reg_id, s.cnpj, s.legal_name, s.state, s.total
+  FROM listings l JOIN serving s ON
+       l.target = 'all'
+    OR (l.target = 'name' AND coalesce({_like_sql('s.legal_name', 'l.term')}, false))
+    OR (l.target = 'cnpj' AND coalesce({_like_sql("translate(s.cnpj, './-', '')", 'l.term')}, false))
+    OR (l.target = 'state' AND coalesce({_like_sql('s.state', 'l.term')}, false))
+    OR (l.target = 'reg' AND coalesce({_like_sql('s.reg_id', 'l.term')}, false))
+),
+groups AS (
+  SELECT target, term, mode, cnpj, CAST(sum(total) AS DECIMAL(18,2)) AS total,
+         arg_min(reg_id, reg_id) AS reg_id, arg_min(legal_name, reg_id) AS legal_name,
+         arg_min(state, reg_id) AS state
+  FROM matched GROUP BY target, term, mode, cnpj
+),
+numbered AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY target, term, mode
+    ORDER BY CASE mode WHEN 'desc' THEN -total WHEN 'asc' THEN total END,
+             CASE WHEN mode = 'name' THEN legal_name END COLLATE "C" NULLS FIRST,
+             cnpj COLLATE "C") AS position
+  FROM groups
+)
+SELECT s.request_id, CAST(g.position AS INTEGER) AS position, g.reg_id, g.cnpj, g.legal_name,
+       g.state, g.total
+FROM spec s JOIN numbered g USING (target, term, mode)
+WHERE g.position BETWEEN (s.p - 1) * s.n + 1 AND s.p * s.n"""
