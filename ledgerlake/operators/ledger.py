@@ -91,15 +91,18 @@ def quarter_starts(ledger: DataFrame) -> DataFrame:
 def cleaned_expense_lines(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> DataFrame:
     """Distinct expense lines of period CSV files with cleaned id, period and amount.
 
-    Cells are cleaned before copies are removed (copies are identical, so this
-    is equivalent) so the shuffle carries typed, compact columns.
+    The cheap filters run at the scan; copies are removed on the raw cells
+    (copies are identical, so this keeps one row per line) and the regular
+    expressions run after that shuffle, spread over all shuffle partitions
+    whatever the layout of the input files.
     """
     kept = ledger.where(
         is_expense_account("account", prefix)
         & is_csv_file("source_file")
         & is_period_folder("folder")
     )
-    cleaned = kept.select(
+    lines = kept.select("source_file", "line_no", "reg_id", "folder", "amount_text").distinct()
+    return lines.select(
         "source_file",
         "line_no",
         clean_registration_id("reg_id").alias("reg_id"),
@@ -107,7 +110,6 @@ def cleaned_expense_lines(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> Da
         year_from_folder("folder").alias("year"),
         parse_brl_amount("amount_text").alias("amount"),
     )
-    return cleaned.distinct()
 
 
 def totals_from_lines(lines: DataFrame) -> DataFrame:
