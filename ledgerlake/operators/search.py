@@ -314,13 +314,20 @@ def answer_list_requests(serving: DataFrame, requests: DataFrame) -> DataFrame:
     )
     sizes = numbered.groupBy(*LISTING_KEY).agg(F.count(F.lit(1)).alias("groups"))
 
-    req = join_checked(norm, sizes, LISTING_KEY, "inner")
+    # Requests with the same listing and paging share one page: answer each
+    # distinct page once, then hand it to its requests. A popular page is a
+    # hot key, so the page answers are broadcast when their size allows it.
+    page_key = [*LISTING_KEY, "page_n", "size_n"]
+    pages = join_checked(norm.select(*page_key).distinct(), sizes, LISTING_KEY, "inner")
     first = (F.col("page_n") - 1) * F.col("size_n") + 1
     last = F.least(F.col("page_n") * F.col("size_n"), F.col("groups"))
-    wanted = req.where(first <= last).select(
-        "request_id", *LISTING_KEY, F.explode(F.sequence(first, last)).alias("position")
+    wanted = pages.where(first <= last).select(
+        *page_key, F.explode(F.sequence(first, last)).alias("position")
     )
-    answered = wanted.join(numbered, [*LISTING_KEY, "position"], "inner")
+    page_rows = wanted.join(numbered, [*LISTING_KEY, "position"], "inner").select(
+        *page_key, "position", "reg_id", "cnpj", "legal_name", "state", "total"
+    )
+    answered = join_checked(norm.select("request_id", *page_key), page_rows, page_key, "inner", verify=True)
     return answered.select(
         "request_id",
         F.col("position").cast("int"),
@@ -338,7 +345,7 @@ def answer_detail_requests(serving: DataFrame, requests: DataFrame) -> DataFrame
     details = operator_totals(serving).select(
         "cnpj", "reg_id", "legal_name", "state", "category", "total"
     )
-    joined = det.join(details, "cnpj", "left")
+    joined = join_checked(det, details, "cnpj", "left", verify=True)
     return joined.select(
         "request_id",
         "cnpj",
@@ -354,7 +361,7 @@ def answer_detail_requests(serving: DataFrame, requests: DataFrame) -> DataFrame
 def answer_history_requests(serving: DataFrame, requests: DataFrame) -> DataFrame:
     """Every logged history request with the operator's quarterly series."""
     hist = requests.where(F.col("endpoint") == "history").select("request_id", "cnpj")
-    return hist.join(history_table(serving), "cnpj", "inner").select(
+    return join_checked(hist, history_table(serving), "cnpj", "inner", verify=True).select(
         "request_id", "year", "quarter", "period_label", "amount"
     )
 
