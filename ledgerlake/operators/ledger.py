@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.ids import clean_registration_id
 from ledgerlake.functions.money import MONEY, parse_brl_amount
-from ledgerlake.functions.periods import is_period_folder, quarter_from_folder, year_from_folder
+from ledgerlake.functions.periods import (
+    is_period_folder,
+    quarter_from_folder,
+    quarter_start_date,
+    year_from_folder,
+)
 
 LINE_KEY = ["source_file", "line_no"]
 EXPENSE_PREFIX = "4"
@@ -82,8 +87,6 @@ def file_periods(ledger: DataFrame) -> DataFrame:
 
 def quarter_starts(ledger: DataFrame) -> DataFrame:
     """First day of every (quarter, year) that period folders name."""
-    from ledgerlake.functions.periods import quarter_start_date
-
     pairs = file_periods(ledger).select("quarter", "year").distinct()
     return pairs.withColumn("ref_date", quarter_start_date("quarter", "year"))
 

@@ -1,6 +1,5 @@
 """Exports, ZIP archives, published tables and the whole expense job."""
 
-import io
 import zipfile
 from decimal import Decimal
 
