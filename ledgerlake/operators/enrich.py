@@ -40,7 +40,7 @@ def enrich_with_registry(totals: DataFrame, reg_table: DataFrame) -> DataFrame:
     """Left-join totals to the registry on the cleaned id, with defaults for nulls.
 
     Keeps the registry's ``cnpj_digits`` and ``cnpj_valid`` and a ``matched``
-    flag beside the contract columns, for validation and quarantine.
+    flag beside the output columns, for validation and quarantine.
     """
     reg = reg_table.select(
         "reg_id",

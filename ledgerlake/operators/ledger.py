@@ -188,7 +188,7 @@ FROM (SELECT DISTINCT {QUARTER_SQL_EXPR} AS quarter, {YEAR_SQL_EXPR} AS year
       FROM ledger_lines WHERE contains(folder, 'T') OR contains(folder, 't'))
 """
 
-# Per-file totals as a CTE body, reused by the downstream reference queries.
+# Per-file totals as a CTE body, reused by the SQL of the downstream jobs.
 QUARTERLY_TOTALS_CTE = f"""
 exp_lines AS (
   SELECT DISTINCT source_file, line_no,

@@ -68,7 +68,7 @@ def test_cnpj_validity(spark):
     assert got == [True] * len(VALID) + [False] * len(INVALID)
 
 
-def _reference_check(d: str) -> bool:
+def _brute_force_check(d: str) -> bool:
     # Brute-force check-digit rule written independently of the Spark expression.
     if len(d) != 14 or not d.isdigit() or len(set(d)) == 1:
         return False
@@ -96,7 +96,7 @@ def test_cnpj_changing_a_check_digit_invalidates(spark):
         good = base + str(d13) + str(d14)
         vals += [good, good[:12] + str((d13 + 1) % 10) + str(d14), good[:13] + str((d14 + 3) % 10)]
     got = _one_col(spark, vals, lambda c: ids.cnpj_is_valid("v"))
-    assert got == [_reference_check(v) for v in vals]
+    assert got == [_brute_force_check(v) for v in vals]
 
 
 def test_cnpj_digits(spark):
