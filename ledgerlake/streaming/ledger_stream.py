@@ -1,19 +1,22 @@
 """Continuous maintenance of the serving table as ledger files land.
 
 Ledger lines are read as a stream. Copies of a line carry the same landing
-time, so Spark's own de-duplication within a watermark on ``landed_at``
-removes them with bounded state. Each micro-batch adds its per-file totals
-to a small running totals table, and the serving table is rebuilt from those
-totals; both are published under the micro-batch id, so a batch replayed
-after a restart rewrites the same version instead of adding twice. The row
-of the lowest source file wins a quarter whenever it arrives, because the
-per-quarter choice is made over all totals seen so far.
+time, so Spark's de-duplication within a watermark on ``landed_at`` removes
+them with bounded state. Each micro-batch writes its per-file totals as its
+own contribution, partitioned by quarter and batch id; then only the quarters
+the batch touched are rebuilt from all contributions to those quarters and
+replace their partitions of the serving table. A batch replayed after a
+restart rewrites the same contribution partitions, so nothing is counted
+twice, and the row of the lowest source file wins a quarter whenever it
+arrives, because each rebuild sees every contribution to that quarter.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ledgerlake import session as S
 from ledgerlake.functions.ids import clean_registration_id
@@ -21,13 +24,35 @@ from ledgerlake.functions.money import MONEY, parse_brl_amount
 from ledgerlake.functions.periods import is_period_folder, quarter_from_folder, year_from_folder
 from ledgerlake.operators import enrich as E
 from ledgerlake.operators import ledger as L
+from ledgerlake.operators.joins import join_checked
 from ledgerlake.operators.registry import registry_table
-from ledgerlake.sinks import publish as B
 from ledgerlake.streaming.sources import stream_table
 
 # How far behind the newest landing time a copy of a line may still arrive.
 DEDUP_DELAY = "30 days"
 TOTAL_KEY = ["source_file", "reg_id", "quarter", "year"]
+# Stand-in partition value for a null year; parsed years are never negative.
+NULL_YEAR = -1
+
+SERVING_SCHEMA = T.StructType(
+    [
+        T.StructField("reg_id", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("period_label", T.StringType()),
+        T.StructField("total", T.DecimalType(18, 2)),
+        T.StructField("cnpj", T.StringType()),
+        T.StructField("legal_name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("cnpj_digits", T.StringType()),
+        T.StructField("year_key", T.IntegerType()),
+        T.StructField("quarter", T.StringType()),
+    ]
+)
+
+
+def _year_key():
+    return F.coalesce(F.col("year"), F.lit(NULL_YEAR))
 
 
 def _cleaned_stream(lines: DataFrame) -> DataFrame:
@@ -54,29 +79,36 @@ def run(
     root: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every ledger file landed so far, then return the published serving table."""
+    """Process every ledger file landed so far, then return the serving table."""
     registry = S.read_table(spark, tables_dir, S.OPERATOR_REGISTRY)
     present = not registry.isEmpty()
     S.ensure_checkpoint_dir(spark)
     reg = registry_table(registry).checkpoint(eager=True)
-    totals_root = f"{root}/totals"
-    serving_root = f"{root}/serving"
+    contrib_path = f"{root}/contributions"
+    serving_path = f"{root}/serving"
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
+        totals = L.totals_from_lines(batch.select("source_file", "reg_id", "quarter", "year", "amount"))
+        keyed = totals.withColumns({"year_key": _year_key(), "epoch": F.lit(epoch).cast("bigint")})
+        keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "year_key", "quarter", "epoch"
+        ).parquet(contrib_path)
+        touched = keyed.select("year_key", "quarter").distinct()
+        if touched.isEmpty():
             return
-        new = L.totals_from_lines(batch.select("source_file", "reg_id", "quarter", "year", "amount"))
-        prev_v = B.latest_version(spark, totals_root, below=epoch)
-        if prev_v is not None:
-            prev = spark.read.parquet(B.version_path(totals_root, prev_v))
-            new = new.unionByName(prev).groupBy(*TOTAL_KEY).agg(
-                F.sum("amount").cast(MONEY).alias("amount")
-            )
-        B.publish(new, totals_root, version=epoch)
-        totals = spark.read.parquet(B.version_path(totals_root, epoch))
-        served = E.dedup_quarters(E.serving_projection(E.valid_totals(E.enrich(totals, reg, present))))
-        B.publish(served.select(*E.SERVING_COLUMNS), serving_root, version=epoch,
-                  partition_by=("year", "quarter"))
+        contributions = join_checked(
+            spark.read.parquet(contrib_path), touched, ["year_key", "quarter"], "left_semi", verify=True
+        )
+        summed = contributions.groupBy(*TOTAL_KEY).agg(F.sum("amount").cast(MONEY).alias("amount"))
+        served = E.dedup_quarters(E.serving_projection(E.valid_totals(E.enrich(summed, reg, present))))
+        (
+            served.select(*E.SERVING_COLUMNS)
+            .withColumn("year_key", _year_key())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year_key", "quarter")
+            .parquet(serving_path)
+        )
 
     lines = stream_table(spark, tables_dir, S.LEDGER_LINES, max_files_per_trigger)
     query = (
@@ -87,10 +119,7 @@ def run(
         .start()
     )
     query.awaitTermination()
-    published = B.read_published(spark, serving_root)
-    if published is None:
-        empty = E.serving_projection(E.valid_totals(E.enrich_without_registry(
-            L.quarterly_totals(S.read_table(spark, tables_dir, S.LEDGER_LINES)).limit(0)
-        )))
-        return E.dedup_quarters(empty).select(*E.SERVING_COLUMNS)
-    return published.select(*E.SERVING_COLUMNS)
+    try:
+        return spark.read.schema(SERVING_SCHEMA).parquet(serving_path).select(*E.SERVING_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], SERVING_SCHEMA).select(*E.SERVING_COLUMNS)
