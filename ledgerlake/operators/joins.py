@@ -1,12 +1,14 @@
 """Join helpers for a side expected to be small.
 
 Spark picks the join strategy from sizes: a side whose estimated size (or,
-with adaptive execution, its measured shuffle output) is under
-``spark.sql.autoBroadcastJoinThreshold`` is broadcast, anything larger is
-joined with a shuffle. ``join_checked`` relies on that check by default and
-adds no hint. Where plan statistics are unknown (for instance after Python
-batch functions), ``verify=True`` measures the row count first and hints a
-broadcast only below ``max_rows``.
+with adaptive execution, its measured shuffle output) is under the broadcast
+threshold is broadcast, anything larger is joined with a shuffle, and adaptive
+execution splits skewed partitions of a shuffle join. ``join_checked`` relies
+on that check by default and adds no hint; every small side in this package is
+the output of an aggregation, so its size is measured before the join runs.
+Where no shuffle precedes the small side (rows read straight from a
+checkpoint of a Python batch function), ``verify=True`` counts its rows first
+and hints a broadcast only below ``max_rows``.
 """
 
 from __future__ import annotations

@@ -327,7 +327,7 @@ def answer_list_requests(serving: DataFrame, requests: DataFrame) -> DataFrame:
     page_rows = wanted.join(numbered, [*LISTING_KEY, "position"], "inner").select(
         *page_key, "position", "reg_id", "cnpj", "legal_name", "state", "total"
     )
-    answered = join_checked(norm.select("request_id", *page_key), page_rows, page_key, "inner", verify=True)
+    answered = join_checked(norm.select("request_id", *page_key), page_rows, page_key, "inner")
     return answered.select(
         "request_id",
         F.col("position").cast("int"),
@@ -345,7 +345,7 @@ def answer_detail_requests(serving: DataFrame, requests: DataFrame) -> DataFrame
     details = operator_totals(serving).select(
         "cnpj", "reg_id", "legal_name", "state", "category", "total"
     )
-    joined = join_checked(det, details, "cnpj", "left", verify=True)
+    joined = join_checked(det, details, "cnpj", "left")
     return joined.select(
         "request_id",
         "cnpj",
@@ -361,7 +361,7 @@ def answer_detail_requests(serving: DataFrame, requests: DataFrame) -> DataFrame
 def answer_history_requests(serving: DataFrame, requests: DataFrame) -> DataFrame:
     """Every logged history request with the operator's quarterly series."""
     hist = requests.where(F.col("endpoint") == "history").select("request_id", "cnpj")
-    return join_checked(hist, history_table(serving), "cnpj", "inner", verify=True).select(
+    return join_checked(hist, history_table(serving), "cnpj", "inner").select(
         "request_id", "year", "quarter", "period_label", "amount"
     )
 
