@@ -28,6 +28,8 @@ from ledgerlake.operators.reports import operator_totals
 DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 10
 MAX_LIMIT = 100
+# Largest row offset a single page query accepts (Spark's OFFSET is an int).
+MAX_OFFSET = 2**31 - 1 - MAX_LIMIT
 
 SEARCH_COLUMNS = ["reg_id", "year", "quarter", "cnpj", "legal_name", "state", "total"]
 LISTING_COLUMNS = ["position", "reg_id", "cnpj", "legal_name", "state", "total"]
@@ -91,12 +93,13 @@ def list_operators(
     page = DEFAULT_PAGE if page is None else page
     limit = DEFAULT_LIMIT if limit is None else limit
     groups = operator_totals(serving.where(search_filter(q, field)))
-    if not valid_paging(page, limit):
+    offset = (page - 1) * limit
+    if not valid_paging(page, limit) or offset >= MAX_OFFSET:
+        # Invalid paging, or a page beyond any listing Spark can number.
         return groups.where(F.lit(False)).select(
             F.lit(0).alias("position"), *LISTING_COLUMNS[1:]
         )
     order = _order(sort_mode(sort))
-    offset = (page - 1) * limit
     top = groups.orderBy(*order).offset(offset).limit(limit)
     # At most `limit` rows remain, so numbering them in one window is bounded.
     numbered = top.withColumn(

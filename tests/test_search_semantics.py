@@ -158,3 +158,8 @@ def test_dashboard_on_empty_serving(spark, serving):
     summary = P.dashboard_summary(serving.limit(0)).first()
     assert summary.total == 0 and summary.mean == 0
     assert summary.top_operators == [] and summary.top_states == []
+
+
+def test_page_far_beyond_the_listing_is_empty(serving):
+    assert Q.list_operators(serving, 10**9, 100).count() == 0
+    assert Q.list_operators(serving, 1000, 10).count() == 0
