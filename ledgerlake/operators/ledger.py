@@ -37,9 +37,13 @@ def distinct_lines(ledger: DataFrame, *cols: str) -> DataFrame:
 
 
 def is_expense_account(account="account", prefix: str = EXPENSE_PREFIX):
-    """Accounts that book expenses start with '4'; the code is not trimmed."""
+    """Accounts that book expenses start with '4'; the code is not trimmed.
+
+    A null account gives null, which a filter treats as false; the plain
+    prefix test is pushed down to the Parquet scan.
+    """
     a = F.col(account) if isinstance(account, str) else account
-    return F.coalesce(a.startswith(prefix), F.lit(False))
+    return a.startswith(prefix)
 
 
 def is_csv_file(path="source_file"):
