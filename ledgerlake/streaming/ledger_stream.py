@@ -1,14 +1,16 @@
 """Continuous maintenance of the serving table as ledger files land.
 
-Ledger lines are read as a stream. Copies of a line carry the same landing
-time, so Spark's de-duplication within a watermark on ``landed_at`` removes
-them with bounded state. Each micro-batch writes its per-file totals as its
-own contribution, partitioned by quarter and batch id; then only the quarters
-the batch touched are rebuilt from all contributions to those quarters and
-replace their partitions of the serving table. A batch replayed after a
-restart rewrites the same contribution partitions, so nothing is counted
-twice, and the row of the lowest source file wins a quarter whenever it
-arrives, because each rebuild sees every contribution to that quarter.
+Ledger lines are read as a stream. Each micro-batch appends its cleaned
+expense lines, partitioned by a hash bucket of the source file and by the
+batch id. The files the batch touched are then re-totalled from every line
+stored for their buckets, with copies removed, so a copy of a line counts
+once whenever and in whatever order it arrives; nothing is dropped as late
+and no per-line state is kept in memory. The serving rows of the quarters
+those files belong to are rebuilt from the per-file totals and replace their
+partitions of the serving table.
+
+A micro-batch replayed after a restart rewrites its own (bucket, batch)
+partitions and repeats the same rebuilds, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerlake import session as S
 from ledgerlake.functions.ids import clean_registration_id
-from ledgerlake.functions.money import MONEY, parse_brl_amount
+from ledgerlake.functions.money import parse_brl_amount
 from ledgerlake.functions.periods import is_period_folder, quarter_from_folder, year_from_folder
 from ledgerlake.operators import enrich as E
 from ledgerlake.operators import ledger as L
@@ -28,11 +30,12 @@ from ledgerlake.operators.joins import join_checked
 from ledgerlake.operators.registry import registry_table
 from ledgerlake.streaming.sources import stream_table
 
-# How far behind the newest landing time a copy of a line may still arrive.
-DEDUP_DELAY = "30 days"
-TOTAL_KEY = ["source_file", "reg_id", "quarter", "year"]
+# Number of source-file buckets of the stored lines; a rebuild reads the
+# buckets of the files a micro-batch touched.
+FILE_BUCKETS = 1024
 # Stand-in partition value for a null year; parsed years are never negative.
 NULL_YEAR = -1
+LINE_COLUMNS = ["source_file", "line_no", "reg_id", "quarter", "year", "amount"]
 
 SERVING_SCHEMA = T.StructType(
     [
@@ -55,21 +58,30 @@ def _year_key():
     return F.coalesce(F.col("year"), F.lit(NULL_YEAR))
 
 
-def _cleaned_stream(lines: DataFrame) -> DataFrame:
+def _bucket():
+    return F.pmod(F.xxhash64("source_file"), F.lit(FILE_BUCKETS)).cast("int")
+
+
+def _cleaned(lines: DataFrame) -> DataFrame:
     kept = lines.where(
         L.is_expense_account("account") & L.is_csv_file("source_file") & is_period_folder("folder")
     )
-    cleaned = kept.select(
+    return kept.select(
         "source_file",
         "line_no",
-        "landed_at",
         clean_registration_id("reg_id").alias("reg_id"),
         quarter_from_folder("folder").alias("quarter"),
         year_from_folder("folder").alias("year"),
         parse_brl_amount("amount_text").alias("amount"),
     )
-    return cleaned.withWatermark("landed_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(
-        L.LINE_KEY
+
+
+def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols)
+        .parquet(path)
     )
 
 
@@ -84,35 +96,47 @@ def run(
     present = not registry.isEmpty()
     S.ensure_checkpoint_dir(spark)
     reg = registry_table(registry).checkpoint(eager=True)
-    contrib_path = f"{root}/contributions"
+    lines_path = f"{root}/lines"
+    file_totals_path = f"{root}/file_totals"
     serving_path = f"{root}/serving"
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        totals = L.totals_from_lines(batch.select("source_file", "reg_id", "quarter", "year", "amount"))
-        keyed = totals.withColumns({"year_key": _year_key(), "epoch": F.lit(epoch).cast("bigint")})
-        keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "year_key", "quarter", "epoch"
-        ).parquet(contrib_path)
-        touched = keyed.select("year_key", "quarter").distinct()
-        if touched.isEmpty():
+        new = batch.withColumns({"bucket": _bucket(), "epoch": F.lit(epoch).cast("bigint")})
+        _overwrite_partitions(new, lines_path, "bucket", "epoch")
+        # Read this batch back from what was written (pruned to its epoch),
+        # rather than evaluating the micro-batch again.
+        new = spark.read.parquet(lines_path).where(F.col("epoch") == epoch)
+        buckets = new.select("bucket").distinct().checkpoint(eager=True)
+        if buckets.isEmpty():
             return
-        contributions = join_checked(
-            spark.read.parquet(contrib_path), touched, ["year_key", "quarter"], "left_semi", verify=True
+        # Re-total every file of the touched buckets from all stored lines,
+        # removing copies that arrived in any batch.
+        stored = join_checked(spark.read.parquet(lines_path), buckets, "bucket", "left_semi", verify=True)
+        distinct_lines = stored.select("bucket", *LINE_COLUMNS).distinct()
+        totals = distinct_lines.groupBy("bucket", "source_file", "reg_id", "quarter", "year").agg(
+            F.sum("amount").cast("decimal(18,2)").alias("amount")
+        )
+        _overwrite_partitions(totals, file_totals_path, "bucket")
+        touched = (
+            new.select(_year_key().alias("year_key"), "quarter").distinct().checkpoint(eager=True)
+        )
+        all_totals = spark.read.parquet(file_totals_path).withColumn("year_key", _year_key())
+        quarter_totals = join_checked(
+            all_totals, touched, ["year_key", "quarter"], "left_semi", verify=True
+        ).select("source_file", "reg_id", "quarter", "year", "amount")
+        served = E.dedup_quarters(
+            E.serving_projection(E.valid_totals(E.enrich(quarter_totals, reg, present)))
         )
-        summed = contributions.groupBy(*TOTAL_KEY).agg(F.sum("amount").cast(MONEY).alias("amount"))
-        served = E.dedup_quarters(E.serving_projection(E.valid_totals(E.enrich(summed, reg, present))))
-        (
-            served.select(*E.SERVING_COLUMNS)
-            .withColumn("year_key", _year_key())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year_key", "quarter")
-            .parquet(serving_path)
+        _overwrite_partitions(
+            served.select(*E.SERVING_COLUMNS).withColumn("year_key", _year_key()),
+            serving_path,
+            "year_key",
+            "quarter",
         )
 
     lines = stream_table(spark, tables_dir, S.LEDGER_LINES, max_files_per_trigger)
     query = (
-        _cleaned_stream(lines)
+        _cleaned(lines)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{root}/_stream")
         .trigger(availableNow=True)

@@ -58,3 +58,21 @@ def test_request_replay_equals_batch(spark, sf_small, scratch_dir):
     assert _bag(streamed) == _bag(batch)
     keys = streamed.groupBy("request_id", "position").count()
     assert keys.where(F.col("count") > 1).count() == 0
+
+
+def test_ledger_stream_counts_copies_in_later_batches_once(spark, sf_small, scratch_dir):
+    staged = f"{scratch_dir}/copies_staged"
+    files = _split_by_time(spark, f"{sf_small}/ledger_lines.parquet", staged, "landed_at", 3)
+    tables = f"{scratch_dir}/copies_tables"
+    shutil.copytree(staged, f"{tables}/ledger_lines.parquet", ignore=shutil.ignore_patterns("*"))
+    shutil.copy(f"{sf_small}/operator_registry.parquet", f"{tables}/operator_registry.parquet")
+    for f in files:
+        shutil.copy(f.replace("file:", ""), f"{tables}/ledger_lines.parquet/")
+    root = f"{scratch_dir}/copies_state"
+    ledger_stream.run(spark, tables, root, max_files_per_trigger=1)
+    # A later file repeats lines of the newest file, with their landing times.
+    newest = spark.read.parquet(files[-1].replace("file:", ""))
+    newest.sample(fraction=0.3, seed=7).write.mode("append").parquet(f"{tables}/ledger_lines.parquet")
+    streamed = ledger_stream.run(spark, tables, root, max_files_per_trigger=1)
+    batch = C.serving(spark, sf_small).select(*E.SERVING_COLUMNS)
+    assert _bag(streamed) == _bag(batch)
