@@ -52,3 +52,35 @@ def test_ingest_registry_writes_table(spark, sf_small, scratch_dir):
     out = f"{scratch_dir}/registry"
     assert_same(X.ingest_registry(spark, sf_small, out_dir=out), duck(sf_small), R.INGEST_REGISTRY_SQL)
     assert spark.read.parquet(out).count() > 0
+
+
+def test_hot_operator_and_repeated_lines(spark, sf_tiny, scratch_dir):
+    """One operator and one file hold a third of all lines, many of them copied."""
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    tables = f"{scratch_dir}/hot"
+    ledger = spark.read.parquet(f"{sf_tiny}/ledger_lines.parquet")
+    n = ledger.count()
+    # Made-up hot file: every ledger line re-keyed to one operator in one file,
+    # half of them written three times.
+    hot = ledger.select(
+        F.lit("contabil/2025/1T2025/hot.csv").alias("source_file"),
+        F.lit("1T2025").alias("folder"),
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        "ref_date",
+        F.lit("100001").alias("reg_id"),
+        F.lit("41").alias("account"),
+        "description",
+        "opening_text",
+        "amount_text",
+        "landed_at",
+    ).limit(n // 2)
+    copies = hot.where(F.col("line_no") % 2 == 0)
+    hot_all = hot.unionByName(copies).unionByName(copies)
+    ledger.unionByName(hot_all).write.parquet(f"{tables}/ledger_lines.parquet")
+    shutil.copy(f"{sf_tiny}/operator_registry.parquet", f"{tables}/operator_registry.parquet")
+    con = duck(tables)
+    assert_same(X.quarterly_totals(spark, tables), con, L.QUARTERLY_TOTALS_SQL)
+    assert_same(X.dedup_quarters(spark, tables), con, E.DEDUP_QUARTERS_SQL)
