@@ -30,6 +30,9 @@ from ledgerlake.operators.joins import join_checked
 from ledgerlake.operators.registry import registry_table
 from ledgerlake.streaming.sources import stream_table
 
+# Version of the layout of this job's state folder; a new layout starts from
+# a fresh folder instead of resuming one it cannot read.
+STATE_LAYOUT = 2
 # Number of source-file buckets of the stored lines; a rebuild reads the
 # buckets of the files a micro-batch touched.
 FILE_BUCKETS = 1024
