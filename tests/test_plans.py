@@ -61,3 +61,19 @@ def test_no_python_over_rows_and_registry_broadcast(spark, sf_small, job):
 def test_top_k_is_take_ordered(spark, sf_small):
     assert "TakeOrderedAndProject" in _plan(reports.top_operators(spark, sf_small))
     assert "TakeOrderedAndProject" in _plan(search.list_operators(spark, sf_small))
+
+
+def test_verified_broadcast_only_within_the_bound(spark):
+    from ledgerlake.operators.joins import join_checked
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 50).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = _plan(join_checked(big, small, "k", "inner", verify=True, max_rows=100))
+        beyond = _plan(join_checked(big, small, "k", "inner", verify=True, max_rows=10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond
