@@ -16,6 +16,7 @@ from ledgerlake.operators import enrich as E
 from ledgerlake.operators import ledger as L
 from ledgerlake.operators import registry as R
 from ledgerlake.plans import common as C
+from ledgerlake.sinks import publish as B
 
 
 def clean_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,8 +90,7 @@ def lookup_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_registry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the registry into the deduplicated registry table with tax-id validity."""
     out = out_dir or f"{S.job_dir(spark, 'registry', tables_dir)}"
-    C.registry_table(spark, tables_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return B.write_version(C.registry_table(spark, tables_dir), out)
 
 
 def enrich_with_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +113,7 @@ def filter_valid_cnpj(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine enriched totals that fail validation, with the reason."""
     out = out_dir or S.job_dir(spark, "quarantine", tables_dir)
-    E.rejected_totals(C.enriched(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return B.write_version(E.rejected_totals(C.enriched(spark, tables_dir)), out)
 
 
 def serving_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake import session as S
 from ledgerlake.operators import search as Q
 from ledgerlake.plans import common as C
+from ledgerlake.sinks import publish as B
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def batch_list_requests(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Answer every logged list request with its page; invalid requests are written aside."""
     requests = _requests(spark, tables_dir)
     out = out_dir or S.job_dir(spark, "requests", tables_dir)
-    Q.invalid_list_requests(requests).write.mode("overwrite").parquet(f"{out}/invalid_requests")
+    B.write_version(Q.invalid_list_requests(requests), f"{out}/invalid_requests")
     return Q.answer_list_requests(C.serving_checkpointed(spark, tables_dir), requests)
 
 

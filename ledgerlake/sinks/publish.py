@@ -65,6 +65,22 @@ def publish(
     return version
 
 
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a new committed version under ``root``; return that version.
+
+    Earlier versions are left in place: a run never replaces what another
+    run wrote.
+    """
+    v = publish(df, root, partition_by=partition_by)
+    return df.sparkSession.read.parquet(version_path(root, v))
+
+
+def fresh_path(spark: SparkSession, root: str) -> str:
+    """A new version folder under ``root`` for outputs that are not Parquet tables."""
+    current = latest_version(spark, root)
+    return version_path(root, max(int(time.time() * 1000), (current or 0) + 1))
+
+
 def replace_unless_empty(
     df: DataFrame, root: str, partition_by: tuple[str, ...] = ()
 ) -> tuple[DataFrame, bool]:

@@ -51,7 +51,9 @@ def test_rejected_rows_partition_enriched(spark, data_root, scratch_dir, folder)
 def test_ingest_registry_writes_table(spark, sf_small, scratch_dir):
     out = f"{scratch_dir}/registry"
     assert_same(X.ingest_registry(spark, sf_small, out_dir=out), duck(sf_small), R.INGEST_REGISTRY_SQL)
-    assert spark.read.parquet(out).count() > 0
+    from ledgerlake.sinks import publish as B
+
+    assert B.read_published(spark, out).count() > 0
 
 
 def test_hot_operator_and_repeated_lines(spark, sf_tiny, scratch_dir):

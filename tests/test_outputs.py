@@ -81,9 +81,9 @@ def test_expense_etl_writes_every_output(spark, sf_small, scratch_dir):
     out = f"{scratch_dir}/etl"
     served = outputs.expense_etl(spark, sf_small, out_dir=out)
     assert_same(served, duck(sf_small), E.EXPENSE_ETL_SQL)
-    counts = spark.read.parquet(f"{out}/etl_counts").first()
+    counts = B.read_published(spark, f"{out}/etl_counts").first()
     assert counts.validated_rows - counts.duplicates_removed == served.count()
-    assert spark.read.parquet(f"{out}/quarantine").count() > 0
+    assert B.read_published(spark, f"{out}/quarantine").count() > 0
     assert B.read_published(spark, f"{out}/serving").count() == served.count()
     again = outputs.expense_etl(spark, sf_small, out_dir=out)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, served.collect()), key=str)
@@ -101,7 +101,7 @@ def test_expense_etl_with_empty_registry(spark, sf_small, scratch_dir):
     out = f"{scratch_dir}/etl_noreg"
     served = outputs.expense_etl(spark, tables, out_dir=out)
     assert served.count() == 0
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = B.read_published(spark, f"{out}/quarantine")
     assert {r.reason for r in quarantine.collect()} == {"no_registry"}
     assert {r.cnpj for r in quarantine.collect()} == {"N/A"}
     assert B.read_published(spark, f"{out}/serving") is None
@@ -115,7 +115,7 @@ def test_star_schema_ids_unique_and_stable(spark, sf_small, scratch_dir):
     again = warehouse.build_star_schema(spark, sf_small, out_dir=f"{scratch_dir}/star2")
     key = lambda df: sorted((r.reg_id, r.year or 0, r.quarter, r.expense_id) for r in df.collect())
     assert key(fact) == key(again)
-    agg = spark.read.parquet(f"{out}/agg_operator_state")
+    agg = B.read_published(spark, f"{out}/agg_operator_state")
     assert agg.select("aggregate_id").distinct().count() == agg.count()
 
 
