@@ -127,3 +127,14 @@ def test_load_fact_reads_export_back(spark, sf_small, scratch_dir):
     assert fact.where("reg_id IS NULL").count() == 0
     assert fact.select("expense_id").distinct().count() == fact.count()
     assert isinstance(fact.first().amount, Decimal)
+
+
+def test_versions_never_replace_earlier_runs(spark, scratch_dir):
+    root = f"{scratch_dir}/versions"
+    first = B.write_version(spark.range(3), root)
+    v1 = B.latest_version(spark, root)
+    second = B.write_version(spark.range(5), root)
+    v2 = B.latest_version(spark, root)
+    assert v2 > v1 and first.count() == 3 and second.count() == 5
+    assert spark.read.parquet(B.version_path(root, v1)).count() == 3
+    assert B.read_published(spark, root).count() == 5
