@@ -163,10 +163,9 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_batch(linked(held))
 
 
-def _links(members: DataFrame, prints: DataFrame) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare the members (band, block, doc_id) of every block."""
-    rows = members.join(prints.select("doc_id", "n_shingles", "signature", "shingles"), "doc_id")
-    dealt = rows.repartition("band", "block").sortWithinPartitions("band", "block")
+    dealt = members.join(sets, "doc_id").repartition("band", "block").sortWithinPartitions("band", "block")
     return stored(dealt.mapInArrow(_block_links, "a long, b long"), "near-links")
 
 
@@ -179,7 +178,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     row without an id, whose component_id is null and which is kept. Rows that
     share an id count as one document. Other columns are ignored.
     """
-    prints = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_prints, PRINTS), "prints")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    prints = stored(texts.mapInArrow(_prints, PRINTS).drop("shingles", "signature"), "prints")
     known = prints.where("doc_id is not null and twin is not null")
     heads = known.groupBy("twin").agg(F.min("doc_id").alias("head"))
     banded = stored(
@@ -198,9 +198,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("band", "first", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
     members = stored(banded.join(buckets, "band").withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)")), "members")
+    # Sets are large, so they are made again for candidates instead of being kept for all.
+    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = stored(candidates.mapInArrow(_prints, PRINTS).select("doc_id", "n_shingles", "signature", "shingles"), "sets")
     # First every block by itself, with its bucket's first document in each, which ties a large group's blocks together.
     blocks = F.when(F.col("doc_id") == F.col("first"), F.expr("sequence(0L, blocks - 1)")).otherwise(F.array("own"))
-    links = _links(members.select("doc_id", "band", F.explode(blocks).alias("block")), prints)
+    links = _links(members.select("doc_id", "band", F.explode(blocks).alias("block")), sets)
     large = members.where("blocks > 1")
     if not large.isEmpty():
         # Then documents of different blocks, in buckets that are not one group by now.
@@ -209,7 +212,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         mixed = large.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
         pairs = F.expr("transform(sequence(0L, blocks - 1), k -> least(k, own) * blocks + greatest(k, own))")
         across = large.join(mixed.select("band"), "band", "left_semi").select("doc_id", "band", F.explode(pairs).alias("block"))
-        links = links.union(_links(across, prints))
+        links = links.union(_links(across, sets))
     groups = connected_components(links).withColumnRenamed("node", "head")
     alone = F.col("doc_id").isNull()
     return (

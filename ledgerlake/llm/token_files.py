@@ -27,37 +27,41 @@ from ledgerlake.llm.words import plain_strings, slices
 MAGIC = b"HUFIDS01"
 END_ID = 2
 BLOCK_BYTES = 4 << 20  # of ids before coding; a longer document is a block of its own
+BLOCKS_PER_TASK = 8
 HEAD = "<QQQQ"  # documents, ids, checkpoints, bytes of codes
 FILES = "path string, first_doc long, n_ids long, blocks array<struct<at: long, ids_before: long>>"
 DOCS = "path string, doc_id long, before long, n_tokens long, ids binary"
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """doc_id and ids (little-endian unsigned 32-bit integers, ``end_id`` last) of every document."""
+def id_type(tokenizer_file: str) -> str:
+    """The narrowest unsigned integer that holds every id, as ids are kept between steps."""
+    return "<u2" if encoder(tokenizer_file).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:
+    """doc_id and ids (integers of type ``kind``, ``end_id`` last) of every document."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             ids, offsets = with_end(*encoder(tokenizer_file).encode(plain_strings(batch.column("text"))), end_id)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), as_binary(ids, offsets).cast(pa.binary())], ["doc_id", "ids"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), as_binary(ids, offsets, kind)], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _ids(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a column of binary cells, and how many each cell has."""
-    cells = column.to_pylist()
-    return np.frombuffer(b"".join(cells), "<u4"), np.fromiter((len(x) // 4 for x in cells), np.uint64, len(cells))
+    cells, width = column.to_pylist(), np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(cells), kind), np.fromiter((len(x) // width for x in cells), np.uint64, len(cells))
 
 
-def id_counts(tokens: DataFrame) -> np.ndarray:
+def id_counts(tokens: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs in the whole table; as long as the vocabulary at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in (part for whole in batches for part in slices(whole, "ids")):
-            new = np.bincount(_ids(batch.column("ids"))[0], minlength=len(total))
+            new = np.bincount(_ids(batch.column("ids"), kind)[0], minlength=len(total))
             new[: len(total)] += total
             total = new
         used = np.flatnonzero(total)
@@ -70,9 +74,9 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_files(tokens: DataFrame, folder: str) -> DataFrame:
+def write_files(tokens: DataFrame, folder: str, kind: str) -> DataFrame:
     """Write (doc_id, ids) in ascending order of doc_id, nulls first; return the manifest of the files."""
-    lengths = huffman.code_lengths(id_counts(tokens))
+    lengths = huffman.code_lengths(id_counts(tokens, kind))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, _ = huffman.canonical_codes(lengths)
@@ -84,7 +88,7 @@ def write_files(tokens: DataFrame, folder: str) -> DataFrame:
             for batch in (part for whole in batches for part in slices(whole, "ids", BLOCK_BYTES)):
                 if not len(batch):
                     continue
-                ids, sizes = _ids(batch.column("ids"))
+                ids, sizes = _ids(batch.column("ids"), kind)
                 docs = batch.column("doc_id")
                 first = docs[0].as_py() if not blocks else first
                 data, checkpoints = huffman.encode(ids, codes, lengths)
@@ -131,17 +135,18 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
                     pa.array(doc_ids, mask=missing),
                     pa.array(offsets[:-1] + row["ids_before"]),
                     pa.array(sizes),
-                    as_binary(ids, offsets).cast(pa.binary()),
+                    as_binary(ids, offsets),
                 ],
                 ["path", "doc_id", "before", "n_tokens", "ids"],
             )
 
-    blocks = files.select("path", F.inline("blocks")).repartition("path", "at").sortWithinPartitions("path")
+    # The rows are few and small, but each stands for megabytes: without a number, Spark would read them all in one task.
+    tasks = (files.agg(F.sum(F.size("blocks"))).first()[0] or 0) // BLOCKS_PER_TASK + 1
     earlier = Window.orderBy(F.col("first_doc").asc_nulls_first(), "path").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("path", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("file_start"))
-    return blocks.join(starts, "path").select("path", "at", F.expr("ids_before + file_start").alias("ids_before")).mapInArrow(
-        read, DOCS
-    ).select("doc_id", F.col("before").alias("start"), "n_tokens", "ids")
+    blocks = files.join(starts, "path").select("path", "file_start", F.inline("blocks"))
+    dealt = blocks.select("path", "at", F.expr("ids_before + file_start").alias("ids_before")).repartition(tasks, "path", "at")
+    return dealt.sortWithinPartitions("path", "at").mapInArrow(read, DOCS).select("doc_id", F.col("before").alias("start"), "n_tokens", "ids")
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
@@ -152,5 +157,6 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID)
     An empty table gives no files and no rows.
     """
     folder = new_folder(docs.sparkSession, "id-files")
-    tokens = stored(tokenized(docs, tokenizer_file, end_id), "tokens")
-    return read_files(write_files(tokens, folder), folder)
+    kind = id_type(tokenizer_file)
+    tokens = stored(tokenized(docs, tokenizer_file, end_id, kind), "tokens")
+    return read_files(write_files(tokens, folder, kind), folder)

@@ -114,7 +114,8 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray
     return out, offsets + np.arange(len(offsets))
 
 
-def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each text's ids as little-endian unsigned 32-bit integers in one binary cell."""
-    data = pa.py_buffer(np.ascontiguousarray(ids, "<u4"))
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer((offsets * 4).astype(np.int64)), data])
+def as_binary(ids: np.ndarray, offsets: np.ndarray, kind: str = "<u4") -> pa.Array:
+    """Each text's ids as integers of type ``kind`` in one binary cell; little-endian unsigned 32-bit ones by default."""
+    data = np.ascontiguousarray(ids, kind)
+    places = (offsets * data.itemsize).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)]).cast(pa.binary())
