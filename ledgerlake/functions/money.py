@@ -6,10 +6,17 @@ whole-stage code generation and never calls Python per row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from math import isqrt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+# For sums over many rows and for ratios, which may exceed the money type.
+WIDE_MONEY = "decimal(38,2)"
+# Cents are split at this power of ten so that sums of their squares stay exact.
+HALF = 10**9
 
 # A plain decimal number once thousands points are dropped and the decimal
 # comma has become a point: optional sign, digits, optional fraction and
@@ -47,7 +54,7 @@ def _cents(c) -> Column:
     return (_col(c) * F.lit(100)).cast("decimal(38,0)")
 
 
-def rounded_ratio(numerator, denominator) -> Column:
+def rounded_ratio(numerator, denominator, kind: str = MONEY) -> Column:
     """``numerator / denominator`` rounded half away from zero to cents, exactly.
 
     The numerator is a two-place decimal and the denominator a positive whole
@@ -62,7 +69,14 @@ def rounded_ratio(numerator, denominator) -> Column:
     q = (mag - r) / den
     up = F.when(r * 2 >= den, F.lit(1)).otherwise(F.lit(0))
     whole = (q.cast("decimal(38,0)") + up) * F.signum(num).cast("decimal(38,0)")
-    return F.when(den > 0, (whole / F.lit(100)).cast(MONEY))
+    return F.when(den > 0, (whole / F.lit(100)).cast(kind))
+
+
+def growth_percent(now, before) -> Column:
+    """``(now - before) / before`` in per cent, rounded once half away from zero; null unless ``before`` > 0."""
+    ten_thousandfold = ((_col(now) - _col(before)) * F.lit(10_000)).cast(WIDE_MONEY)
+    whole_cents = (_col(before) * F.lit(100)).cast("decimal(38,0)")
+    return F.when(_col(before) > 0, rounded_ratio(ten_thousandfold, whole_cents, WIDE_MONEY))
 
 
 def mean_money(c) -> Column:
@@ -70,23 +84,28 @@ def mean_money(c) -> Column:
     return rounded_ratio(F.sum(_col(c)), F.count(_col(c)))
 
 
+def _deviation(n: int, high, low, high_squares, products, low_squares) -> Decimal | None:
+    """Sample standard deviation in money, from exact sums over the two halves of the cents."""
+    if not n:
+        return None
+    if n == 1:
+        return Decimal("0.00")
+    total = int(high) * HALF + int(low)
+    squares = int(high_squares) * HALF**2 + 2 * int(products) * HALF + int(low_squares)
+    # Half up: the root of four times the variance, plus one, halved.
+    cents = (isqrt(4 * (n * squares - total * total) // (n * (n - 1))) + 1) // 2
+    return Decimal(cents).scaleb(-2)
+
+
 def stddev_money(c) -> Column:
-    """Aggregate: sample standard deviation rounded to cents; 0 for one row.
+    """Aggregate: sample standard deviation rounded half up to cents; 0 for one row.
 
-    The variance is formed in exact decimal arithmetic
-    (n*sum(x^2) - sum(x)^2) / (n*(n-1)) to avoid cancellation, and only the
-    square root is taken in floating point. If the exact sums overflow, the
-    floating-point ``stddev_samp`` is used instead.
+    Sums of the cents and their squares are exact at any magnitude, and the
+    rounding is settled on whole numbers, one small calculation per group.
     """
-    x = _col(c).cast(MONEY)
-    n = F.count(x).cast("decimal(20,0)")
-    s1 = F.try_sum(x)
-    s2 = F.try_sum(x * x)
-    var = F.try_divide(
-        F.try_subtract(F.try_multiply(n, s2), F.try_multiply(s1, s1)), n * (n - 1)
-    )
-    exact = F.sqrt(var.cast("double"))
-    sd = F.coalesce(exact, F.stddev_samp(x))
-    return F.when(F.count(x) > 1, F.round(sd.cast("decimal(38,10)"), 2).cast(MONEY)).otherwise(
-        F.when(F.count(x) == 1, F.lit(0).cast(MONEY))
-    )
+    cents = _cents(_col(c).cast(MONEY))
+    low = F.pmod(cents, F.lit(HALF).cast("decimal(38,0)"))
+    high = ((cents - low) / F.lit(HALF)).cast("decimal(19,0)")
+    low = low.cast("decimal(19,0)")
+    sums = (F.sum(x.cast("decimal(38,0)")) for x in (high, low, high * high, high * low, low * low))
+    return F.udf(_deviation, WIDE_MONEY)(F.count(_col(c)), *sums).cast(MONEY)

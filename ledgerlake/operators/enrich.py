@@ -7,7 +7,7 @@ ledger line. The registry side is broadcast only after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import period_label
@@ -97,6 +97,19 @@ def rejected_totals(enriched: DataFrame) -> DataFrame:
     return enriched.where(~F.col("cnpj_valid")).select(*ENRICHED_COLUMNS, reason.alias("reason"))
 
 
+def rejected_summary(enriched: DataFrame) -> DataFrame:
+    """Per quarter and reason: rejected rows and amount, beside the quarter's rows and amount in all."""
+    reason = F.when(F.col("cnpj_valid"), None).when(F.col("matched"), "invalid_cnpj").otherwise("no_registry")
+    groups = enriched.groupBy("year", "quarter", reason.alias("reason")).agg(
+        F.count("*").alias("rows"), F.sum("amount").cast("decimal(38,2)").alias("amount")
+    )
+    # One row per quarter and reason is left, so the window is over a few rows each.
+    quarter = Window.partitionBy("year", "quarter")
+    return groups.withColumns(
+        {"quarter_rows": F.sum("rows").over(quarter), "quarter_amount": F.sum("amount").over(quarter).cast("decimal(38,2)")}
+    ).where("reason is not null").select("year", "quarter", "reason", "rows", "amount", "quarter_rows", "quarter_amount")
+
+
 def serving_projection(valid: DataFrame) -> DataFrame:
     """Validated totals shaped for serving, before per-quarter deduplication."""
     return valid.select(

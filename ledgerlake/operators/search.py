@@ -28,8 +28,8 @@ from ledgerlake.operators.reports import operator_totals
 DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 10
 MAX_LIMIT = 100
-# Largest row offset a single page query accepts (Spark's OFFSET is an int).
-MAX_OFFSET = 2**31 - 1 - MAX_LIMIT
+# Rows before a page up to which it is cheapest to sort just those; later pages number the listing.
+SHALLOW = 10_000
 
 SEARCH_COLUMNS = ["reg_id", "year", "quarter", "cnpj", "legal_name", "state", "total"]
 LISTING_COLUMNS = ["position", "reg_id", "cnpj", "legal_name", "state", "total"]
@@ -94,11 +94,13 @@ def list_operators(
     limit = DEFAULT_LIMIT if limit is None else limit
     groups = operator_totals(serving.where(search_filter(q, field)))
     offset = (page - 1) * limit
-    if not valid_paging(page, limit) or offset >= MAX_OFFSET:
-        # Invalid paging, or a page beyond any listing Spark can number.
+    if not valid_paging(page, limit):
         return groups.where(F.lit(False)).select(
             F.lit(0).alias("position"), *LISTING_COLUMNS[1:]
         )
+    if offset > SHALLOW:
+        numbered = number_rows(groups, _order(sort_mode(sort))).where(F.col("position").between(offset + 1, offset + limit))
+        return numbered.select(F.col("position").cast("int"), *LISTING_COLUMNS[1:]).orderBy("position")
     order = _order(sort_mode(sort))
     top = groups.orderBy(*order).offset(offset).limit(limit)
     # At most `limit` rows remain, so numbering them in one window is bounded.
@@ -256,7 +258,8 @@ def _target_text(target: str) -> Column:
 
 def _rows_per_spec(serving: DataFrame, specs: DataFrame) -> DataFrame:
     """Serving rows matching each requested (target, term); 'all' keeps every row."""
-    base = serving.select("reg_id", "cnpj", "legal_name", "state", "total")
+    # Quarters are summed first, so that each term repeats an operator once, not once per quarter.
+    base = serving.groupBy("reg_id", "cnpj", "legal_name", "state").agg(F.sum("total").alias("total"))
     searched = specs.where(F.col("target") != "all")
     matched = match_terms(serving, searched)
     per_target = []
@@ -277,6 +280,29 @@ def _rows_per_spec(serving: DataFrame, specs: DataFrame) -> DataFrame:
 LISTING_KEY = ["target", "term", "mode"]
 
 
+def list_request_totals(serving: DataFrame, requests: DataFrame) -> DataFrame:
+    """The paging record of every valid logged list request, with the number of matching tax ids.
+
+    Requests for an unknown field have none.
+    """
+    known = requests.where("field is null or field in ('razao', 'geral', 'cnpj', 'uf', 'registro')")
+    norm = normalized_list_requests(known).where("valid")
+    specs = norm.select("target", "term").distinct()
+    found = _rows_per_spec(serving, specs).groupBy("target", "term").agg(F.count_distinct("cnpj").alias("total"))
+    sorts = requests.select("request_id", "sort")
+    return (
+        norm.join(found, ["target", "term"], "left")
+        .join(sorts, "request_id")
+        .select(
+            "request_id",
+            F.col("page_n").cast("int").alias("page"),
+            F.col("size_n").cast("int").alias("page_size"),
+            F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+            "sort",
+        )
+    )
+
+
 def answer_list_requests(serving: DataFrame, requests: DataFrame) -> DataFrame:
     """Every valid logged list request answered with its page of operators.
 

@@ -116,6 +116,11 @@ def rejected_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return B.write_version(E.rejected_totals(C.enriched(spark, tables_dir)), out)
 
 
+def rejected_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and amount rejected per quarter and reason, to follow how well the registry covers the ledger."""
+    return E.rejected_summary(C.enriched(spark, tables_dir))
+
+
 def serving_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated totals renamed for serving, with the quarter/year label."""
     return E.serving_projection(C.validated(spark, tables_dir))

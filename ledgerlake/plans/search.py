@@ -101,6 +101,11 @@ def batch_list_requests(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return Q.answer_list_requests(C.serving_checkpointed(spark, tables_dir), requests)
 
 
+def batch_list_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The paging record of every valid logged list request, with its number of matches."""
+    return Q.list_request_totals(C.serving_checkpointed(spark, tables_dir), _requests(spark, tables_dir))
+
+
 def batch_detail_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged detail request with the operator found, or not found."""
     return Q.answer_detail_requests(C.serving(spark, tables_dir), _requests(spark, tables_dir))
