@@ -50,7 +50,7 @@ DISGUISES = str.maketrans("013457@$!", "oieastasi")
 FEATURES = [
     "lexicon_density", "lexicon_strength", "strongest", "lexicon_words", "near_second_person", "disguised_density",
     "capitals", "punctuation", "disguise_rate", "log_words",
-]
+]
 FEATURES_TYPE = "doc_id long, " + ", ".join(f"{f} double" for f in FEATURES)
 
 
