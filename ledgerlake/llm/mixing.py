@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
 
-# Labelled rows that the classifier is fitted on at most.
+# Labelled rows that the classifier is fitted on at most, drawn from the whole table.
 LABELLED_ROWS = 10_000
 WORD_BUCKETS = 2_048
 STEPS = 100
@@ -39,7 +39,9 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame,
 
     ``labelled`` has text and domain. With one domain only, its probability is 1.
     """
-    sample = stored(labelled.where("domain is not null").select("text", "domain").limit(LABELLED_ROWS), "labelled")
+    known = labelled.where("domain is not null").select("text", "domain")
+    fraction = min(1.0, LABELLED_ROWS / max(1, known.count()))
+    sample = stored(known.sample(fraction, seed=7).limit(LABELLED_ROWS) if fraction < 1 else known, "labelled")
     domains = [r[0] for r in sample.select("domain").distinct().orderBy("domain").collect()]
     tokens = F.size("words").cast("double").alias("tokens")
     if len(domains) < 2:
@@ -49,8 +51,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame,
     model = LogisticRegression(maxIter=30, regParam=1e-5, standardization=False, family="multinomial").fit(
         _vectors(sample).select("features", label.alias("label"))
     )
-    known = model.transform(_vectors(docs.select("doc_id", "text")))
-    return known.select("doc_id", tokens, vector_to_array("probability").alias("p")), domains
+    scored = model.transform(_vectors(docs.select("doc_id", "text")))
+    return scored.select("doc_id", tokens, vector_to_array("probability").alias("p")), domains
 
 
 def _rate(p: str, errors: list[list[float]]) -> Column:
