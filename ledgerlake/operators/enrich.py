@@ -146,6 +146,31 @@ def dedup_quarters(projected: DataFrame) -> DataFrame:
     )
 
 
+def restated_quarters(projected: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Operator quarters that several files report: the served, the latest and the summed amount.
+
+    ``projected`` is the serving projection. A file lands with the latest of its
+    ``ledger`` lines; of files that landed together, the highest path is the latest.
+    """
+    landed = ledger.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+    by_quarter = join_checked(projected, landed, "source_file", "left").groupBy("reg_id", "year", "quarter")
+    found = by_quarter.agg(
+        F.min("legal_name").alias("legal_name"),
+        F.count("*").alias("files"),
+        F.min(F.struct("source_file", "total")).alias("served"),
+        F.max(F.struct("landed_at", "source_file", "total")).alias("latest"),
+        F.sum("total").cast("decimal(38,2)").alias("all_total"),
+    )
+    return found.where("files > 1").select(
+        "reg_id", "year", "quarter", "legal_name", "files",
+        F.col("served.source_file").alias("served_file"),
+        F.col("served.total").cast("decimal(38,2)").alias("served_total"),
+        F.col("latest.source_file").alias("latest_file"),
+        F.col("latest.total").cast("decimal(38,2)").alias("latest_total"),
+        "all_total",
+    )
+
+
 # Reference SQL (DuckDB) over views ledger_lines and operator_registry.
 
 ENRICHED_CTE = f"""{QUARTERLY_TOTALS_CTE},
@@ -211,3 +236,20 @@ ETL_COUNTS_SQL = f"""WITH {ENRICHED_CTE}
 SELECT (SELECT count(*) FROM registry) AS registry_rows,
        (SELECT count(*) FROM valid) AS validated_rows,
        (SELECT count(*) FROM valid) - (SELECT count(*) FROM serving) AS duplicates_removed"""
+
+RESTATED_QUARTERS_SQL = f"""WITH {ENRICHED_CTE},
+landed AS (SELECT source_file, max(landed_at) AS landed_at FROM ledger_lines GROUP BY source_file),
+ranked AS (
+  SELECT p.*, count(*) OVER q AS files, CAST(sum(total) OVER q AS DECIMAL(38,2)) AS all_total,
+         row_number() OVER (PARTITION BY reg_id, year, quarter ORDER BY source_file COLLATE "C") AS lowest,
+         row_number() OVER (PARTITION BY reg_id, year, quarter
+                            ORDER BY landed_at DESC NULLS LAST, source_file COLLATE "C" DESC) AS newest
+  FROM projected p JOIN landed USING (source_file)
+  WINDOW q AS (PARTITION BY reg_id, year, quarter)
+)
+SELECT s.reg_id, s.year, s.quarter, s.legal_name, s.files, s.source_file AS served_file,
+       CAST(s.total AS DECIMAL(38,2)) AS served_total, n.source_file AS latest_file,
+       CAST(n.total AS DECIMAL(38,2)) AS latest_total, s.all_total
+FROM ranked s JOIN ranked n
+  ON s.reg_id = n.reg_id AND s.quarter = n.quarter AND s.year IS NOT DISTINCT FROM n.year
+WHERE s.lowest = 1 AND n.newest = 1 AND s.files > 1"""

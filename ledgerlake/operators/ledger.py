@@ -9,11 +9,11 @@ that a hot operator or a huge file is reduced inside each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ids import clean_registration_id
-from ledgerlake.functions.money import MONEY, parse_brl_amount
+from ledgerlake.functions.money import MONEY, WIDE_MONEY, parse_brl_amount
 from ledgerlake.functions.periods import (
     is_period_folder,
     quarter_from_folder,
@@ -95,9 +95,11 @@ def quarter_starts(ledger: DataFrame) -> DataFrame:
     return pairs.withColumn("ref_date", quarter_start_date("quarter", "year"))
 
 
-def cleaned_expense_lines(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> DataFrame:
+def cleaned_expense_lines(ledger: DataFrame, prefix: str = EXPENSE_PREFIX, *carried: str) -> DataFrame:
     """Distinct expense lines of period CSV files with cleaned id, period and amount.
 
+    Columns named in ``carried`` are kept as they are.
+
     The cheap filters run at the scan; copies are removed on the raw cells
     (copies are identical, so this keeps one row per line) and the regular
     expressions run after that shuffle, spread over all shuffle partitions
@@ -108,7 +110,7 @@ def cleaned_expense_lines(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> Da
         & is_csv_file("source_file")
         & is_period_folder("folder")
     )
-    lines = kept.select("source_file", "line_no", "reg_id", "folder", "amount_text").distinct()
+    lines = kept.select("source_file", "line_no", "reg_id", "folder", "amount_text", *carried).distinct()
     return lines.select(
         "source_file",
         "line_no",
@@ -116,6 +118,7 @@ def cleaned_expense_lines(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> Da
         quarter_from_folder("folder").alias("quarter"),
         year_from_folder("folder").alias("year"),
         parse_brl_amount("amount_text").alias("amount"),
+        *carried,
     )
 
 
@@ -135,6 +138,27 @@ def quarterly_totals(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> DataFra
     return totals_from_lines(cleaned_expense_lines(ledger, prefix))
 
 
+def leaf_account_totals(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> DataFrame:
+    """Per-file totals beside the total of leaf accounts only.
+
+    Ledgers book an amount on an account and again on its parents, whose codes
+    are beginnings of its own. In code order, whatever begins with an account
+    follows it directly, so looking at the next account tells whether it is a
+    parent. Lines are summed per account first; the window then sees one row
+    for each account of a file and operator.
+    """
+    group = ["source_file", "reg_id", "quarter", "year"]
+    accounts = cleaned_expense_lines(ledger, prefix, "account").groupBy(*group, "account").agg(
+        F.sum("amount").cast(WIDE_MONEY).alias("amount")
+    )
+    following = F.lead("account").over(Window.partitionBy(*group).orderBy("account"))
+    is_leaf = ~F.coalesce(following.startswith(F.col("account")), F.lit(False))
+    return accounts.withColumn("is_leaf", is_leaf).groupBy(*group).agg(
+        F.sum("amount").cast(WIDE_MONEY).alias("amount"),
+        F.sum(F.when(F.col("is_leaf"), F.col("amount"))).cast(WIDE_MONEY).alias("leaf_amount"),
+    )
+
+
 # Reference SQL (DuckDB) for the ledger jobs, over a view named ledger_lines.
 
 CLEAN_AMOUNT_SQL_EXPR = (
@@ -212,3 +236,27 @@ quarterly_totals AS (
 )"""
 
 QUARTERLY_TOTALS_SQL = f"WITH {QUARTERLY_TOTALS_CTE}\nSELECT * FROM quarterly_totals"
+
+LEAF_ACCOUNT_TOTALS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT source_file, line_no, account,
+         {CLEAN_REG_SQL_EXPR.format(c='reg_id')} AS reg_id,
+         {QUARTER_SQL_EXPR} AS quarter, {YEAR_SQL_EXPR} AS year,
+         {AMOUNT_TEXT_SQL_EXPR} AS s_amt
+  FROM ledger_lines
+  WHERE starts_with(account, '4')
+    AND (suffix(source_file, '.csv') OR suffix(source_file, '.CSV'))
+    AND (contains(folder, 'T') OR contains(folder, 't'))
+),
+parents AS (
+  SELECT DISTINCT source_file, reg_id, quarter, year, left(account, n) AS account
+  FROM (SELECT *, unnest(range(1, length(account))) AS n FROM lines)
+)
+SELECT l.source_file, l.reg_id, l.quarter, l.year,
+       CAST(sum({CLEAN_AMOUNT_SQL_EXPR}) AS DECIMAL(38,2)) AS amount,
+       CAST(sum({CLEAN_AMOUNT_SQL_EXPR}) FILTER (p.account IS NULL) AS DECIMAL(38,2)) AS leaf_amount
+FROM lines l LEFT JOIN parents p
+  ON l.source_file = p.source_file AND l.reg_id = p.reg_id AND l.quarter = p.quarter
+     AND l.year IS NOT DISTINCT FROM p.year AND l.account = p.account
+GROUP BY ALL
+"""

@@ -67,6 +67,24 @@ def lookup_registration(reg_table: DataFrame) -> DataFrame:
     )
 
 
+def registry_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Entries that differ between two deduplicated registries: added, removed or changed.
+
+    The attributes are the new ones, or the old ones of a removed entry.
+    """
+    sides = (
+        side.select("reg_id", F.struct(*REGISTRY_FIELDS).alias(name)) for side, name in ((new, "new"), (old, "old"))
+    )
+    both = next(sides).join(next(sides), "reg_id", "full")
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(~F.col("new").eqNullSafe(F.col("old")), "changed")
+    )
+    shown = F.coalesce("new", "old").alias("shown")
+    return both.select("reg_id", change.alias("change"), shown).where("change is not null").select("reg_id", "change", "shown.*")
+
+
 # Reference SQL (DuckDB) over a view named operator_registry.
 
 CNPJ_DIGITS_SQL_EXPR = "regexp_replace(coalesce({c}, ''), '[^0-9]', '', 'g')"

@@ -153,3 +153,13 @@ def counts_of(reg_table: DataFrame, valid: DataFrame) -> DataFrame:
         F.col("validated_rows").cast("bigint"),
         (F.col("validated_rows") - F.col("served_rows")).cast("bigint").alias("duplicates_removed"),
     )
+
+
+def leaf_account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file totals per operator and quarter, with and without parent accounts."""
+    return L.leaf_account_totals(C.ledger(spark, tables_dir))
+
+
+def restated_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operator quarters that several files report, with the amount each choice of file gives."""
+    return E.restated_quarters(E.serving_projection(C.validated(spark, tables_dir)), C.ledger(spark, tables_dir))

@@ -11,6 +11,7 @@ LEDGER_LINES = "ledger_lines"
 OPERATOR_REGISTRY = "operator_registry"
 LANDED_ARCHIVES = "landed_archives"
 LISTING_PAGES = "listing_pages"
+PUBLISHED_FILES = "published_files"
 API_REQUESTS = "api_requests"
 
 

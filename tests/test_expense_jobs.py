@@ -28,6 +28,8 @@ JOBS = [
     (X.serving_projection, E.SERVING_PROJECTION_SQL),
     (X.dedup_quarters, E.DEDUP_QUARTERS_SQL),
     (X.etl_counts, E.ETL_COUNTS_SQL),
+    (X.leaf_account_totals, L.LEAF_ACCOUNT_TOTALS_SQL),
+    (X.restated_quarters, E.RESTATED_QUARTERS_SQL),
 ]
 
 
