@@ -1,11 +1,13 @@
-"""Exact top-k BM25 search over an inverted index with block-max pruning.
-
-Documents are dealt into shards of bounded size. A shard keeps its postings by
-term, in blocks of neighbouring documents, with the highest impact of each term
-in each block. For a query, the sum of those maxima bounds what any document of a
-block can score. The most promising blocks are scored first; after that, only
-blocks whose bound reaches the k-th best score so far are opened. All shards use
-the statistics of the whole collection, so their answers merge exactly.
+"""Exact top-k BM25 search with whole documents as queries.
+
+Documents are dealt into shards of bounded size, and every query visits every
+shard. A whole text has hundreds of terms, most of them common, so bounds on what
+groups of documents could score exclude few of them. Instead a shard scores all
+its documents for a block of queries at once: terms that many documents have by
+one matrix product, the others by their postings. That is done in single
+precision; documents that could be among the best by it are scored again in
+double precision, always in the same order of terms, so that equal texts tie. All
+shards use the statistics of the whole collection, so their answers merge exactly.
 """
 
 from __future__ import annotations
@@ -15,17 +17,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import hash_words, plain_strings, slices, split_words
 
 K1, B = 1.2, 0.75
-QUERY_TERMS = 25  # of a text, those with the highest tf * idf
-SHARD_POSTINGS = 3_000_000
-BLOCK_DOCS = 64
-FIRST_BLOCKS = 4
+SHARD_POSTINGS = 6_000_000
+LEAST_POSTINGS = 1_000_000  # smaller shards are not made just to keep more cores at work
+COMMON = 10  # a term is common if one document in so many has it
+BLOCK_SCORES = 2_000_000  # scores held at once
+ROUNDING = 1e-3  # more than single precision can be off, as a share of a score
 TERMS = "doc_id long, n_words long, terms array<long>, counts array<int>"
 
 
@@ -50,67 +53,88 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(n)], ["term", "n"])
 
 
+def _runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one after the other."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Shard:
-    """Postings of some documents, by term and block."""
+    """The terms of some documents, by document and by term."""
 
     def __init__(self, doc_ids: np.ndarray, n_words: np.ndarray, terms: np.ndarray, counts: np.ndarray, ends: np.ndarray, mean_words: float):
-        order = np.argsort(doc_ids, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.doc_ids = doc_ids[order]
-        docs = np.repeat(place, np.diff(ends))
-        by_term = np.lexsort((docs, terms))
-        terms, self.docs, counts = terms[by_term], docs[by_term], counts[by_term]
-        self.impacts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * n_words[order][self.docs] / mean_words))
-        blocks = self.docs // BLOCK_DOCS
-        cut = np.flatnonzero((np.diff(terms, prepend=terms[:1] - 1) != 0) | (np.diff(blocks, prepend=-1) != 0))
-        self.cuts, self.blocks = np.append(cut, len(terms)), blocks[cut]
-        self.highest = np.maximum.reduceat(self.impacts, cut) if len(cut) else np.zeros(0)
-        self.terms = terms[cut]
-
-    def _scored(self, parts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of the documents in the given runs of postings."""
-        sizes = self.cuts[parts + 1] - self.cuts[parts]
-        at = np.repeat(self.cuts[parts] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        docs, where = np.unique(self.docs[at], return_inverse=True)
-        return docs, np.bincount(where, self.impacts[at] * np.repeat(weights, sizes), len(docs))
-
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int) -> list[tuple[int, float]]:
-        """The ``k`` best documents other than ``without``, ties to the smaller id; ``terms`` ascend."""
-        begin, end = np.searchsorted(self.terms, terms), np.searchsorted(self.terms, terms, "right")
-        sizes = end - begin
-        if not sizes.any():
-            return []
-        parts = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        weight = np.repeat(weights, sizes)
-        blocks, where = np.unique(self.blocks[parts], return_inverse=True)
-        bounds = np.bincount(where, self.highest[parts] * weight) * (1 + 1e-9)
-        first = np.zeros(len(blocks), bool)
-        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        best, least = [], -1.0
-        for opened in (first, ~first):
-            chosen = (opened & (bounds >= least))[where]
-            if chosen.any():
-                docs, scores = self._scored(parts[chosen], weight[chosen])
-                ids = self.doc_ids[docs]
-                ids, scores = ids[ids != without], scores[ids != without]
-                if len(ids) > k:
-                    high = scores >= np.partition(scores, -k)[-k]
-                    ids, scores = ids[high], scores[high]
-                best += zip(ids.tolist(), scores.tolist())
-                best = sorted(best, key=lambda x: (-x[1], x[0]))[:k]
-                least = best[-1][1] if len(best) == k else -1.0
-        return best
-
-
-def _answers(k: int, mean_words: float):
+        self.order = np.argsort(doc_ids, kind="stable")
+        self.doc_ids, self.counts, self.ends = doc_ids[self.order], counts, ends
+        self.lengths = K1 * (1 - B + B * n_words / mean_words)
+        place = np.empty(len(doc_ids), np.int32)
+        place[self.order] = np.arange(len(doc_ids))
+        by_term = np.argsort(terms, kind="stable")
+        ascending = terms[by_term]
+        self.cuts = np.append(np.flatnonzero(np.diff(ascending, prepend=ascending[:1] - 1)), len(terms))
+        self.terms, sizes = ascending[self.cuts[:-1]], np.diff(self.cuts)
+        del ascending
+        self.codes = np.empty(len(terms), np.int32)
+        self.codes[by_term] = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        rows = np.repeat(np.arange(len(doc_ids), dtype=np.int32), np.diff(ends))[by_term]
+        self.docs, counts = place[rows], counts[by_term].astype(np.float32)
+        self.impacts = counts * np.float32(K1 + 1) / (counts + self.lengths.astype(np.float32)[rows])
+        common = np.flatnonzero(sizes * COMMON >= len(doc_ids))
+        self.row = np.full(len(sizes), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(doc_ids)), np.float32)
+        for row, code in enumerate(common):
+            part = slice(self.cuts[code], self.cuts[code + 1])
+            self.common[row, self.docs[part]] = self.impacts[part]
+        self.weights = np.zeros(len(sizes))
+
+    def _exact(self, places: np.ndarray, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores of the given documents in double precision."""
+        rows = self.order[places]
+        sizes = self.ends[rows + 1] - self.ends[rows]
+        at, of = _runs(self.ends[rows], sizes), np.repeat(np.arange(len(rows)), sizes)
+        self.weights[codes] = weights
+        counts = self.counts[at]
+        scores = np.bincount(of, self.weights[self.codes[at]] * (counts * (K1 + 1) / (counts + self.lengths[rows][of])), len(rows))
+        self.weights[codes] = 0
+        return scores
+
+    def top(self, queries: list[tuple[int, np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query (id, distinct terms, weights), the ids and scores of its ``k`` best documents, ties to the smaller id.
+
+        Documents with the query's own id are left out, and so is a query without matches.
+        """
+        size = max(1, BLOCK_SCORES // len(self.doc_ids))
+        for block in (queries[i : i + size] for i in range(0, len(queries), size)):
+            asked, factors = [], np.zeros((len(block), len(self.common)), np.float32)
+            for i, (_, terms, weights) in enumerate(block):
+                codes = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+                known = self.terms[codes] == terms
+                codes, weights = codes[known], weights[known]
+                asked.append((codes, weights))
+                rows = self.row[codes]
+                factors[i, rows[rows >= 0]] = weights[rows >= 0]
+            for (query, _, _), (codes, weights), scores in zip(block, asked, factors @ self.common):
+                rare = self.row[codes] < 0
+                if rare.any():
+                    begins, ends = self.cuts[codes[rare]], self.cuts[codes[rare] + 1]
+                    parts = [slice(a, b) for a, b in zip(begins.tolist(), ends.tolist())]
+                    impacts = np.concatenate([self.impacts[p] for p in parts]) * np.repeat(weights[rare], ends - begins)
+                    scores += np.bincount(np.concatenate([self.docs[p] for p in parts]), impacts, len(scores))
+                scores[slice(*np.searchsorted(self.doc_ids, [query, query + 1]))] = 0
+                least = np.partition(scores, -k)[-k] * (1 - ROUNDING) if len(scores) > k else 0
+                places = np.flatnonzero((scores >= least) & (scores > 0))
+                if len(places):
+                    exact = self._exact(places, codes, weights)
+                    best = np.argsort(-exact, kind="stable")[:k]
+                    yield query, self.doc_ids[places[best]], exact[best]
+
+
+def _answers(k: int, docs: int, mean_words: float):
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of a shard are its documents, then the queries."""
         now, held, shard = None, [], None
         for batch in batches:
             keys = batch.column("shard").to_numpy() * 2 + batch.column("is_query").to_numpy(zero_copy_only=False)
             starts = np.flatnonzero(np.diff(keys, prepend=-1))
-            found = []
             for a, b in zip(starts, [*starts[1:], len(keys)]):
                 rows = batch.slice(a, b - a)
                 if keys[a] // 2 != now:
@@ -119,17 +143,23 @@ def _answers(k: int, mean_words: float):
                     held.append(rows)
                     continue
                 if shard is None and held:
-                    docs = pa.Table.from_batches(held)
-                    sizes = pc.list_value_length(docs["terms"]).to_numpy()
-                    flat = [pc.list_flatten(docs[c]).to_numpy() for c in ("terms", "values")]
-                    shard = Shard(docs["doc_id"].to_numpy(), docs["n_words"].to_numpy(), *flat, np.concatenate([[0], np.cumsum(sizes)]), mean_words)
-                    held = []
-                for query, terms, values in zip(*(rows.column(c).to_pylist() for c in ("doc_id", "terms", "values"))) if shard else ():
-                    found += [(query, *x) for x in shard.top(np.array(terms), np.array(values), k, query)]
-            columns = zip(*found) if found else [()] * 3
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "doc_id", "score"]
-            )
+                    table = pa.Table.from_batches(held)
+                    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(table["terms"]).to_numpy())])
+                    flat = [pc.list_flatten(table[c]).to_numpy() for c in ("terms", "counts")]
+                    shard = Shard(table["doc_id"].to_numpy(), table["n_words"].to_numpy(), *flat, ends, mean_words)
+                    held, table, flat = [], None, None
+                if shard is None:
+                    continue
+                ends = np.cumsum(pc.list_value_length(rows.column("terms")).to_numpy())[:-1]
+                terms, n = (np.split(pc.list_flatten(rows.column(c)).to_numpy(), ends) for c in ("terms", "counts"))
+                queries = [(q, t, np.log(1 + (docs - x + 0.5) / (x + 0.5))) for q, t, x in zip(rows.column("doc_id").to_pylist(), terms, n)]
+                found = list(shard.top(queries, k))
+                ends = np.cumsum([0, *(len(ids) for _, ids, _ in found)]).astype(np.int32)
+                ids, scores = (np.concatenate([np.zeros(0, kind), *(f[c] for f in found)]) for c, kind in ((1, np.int64), (2, np.float64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f[0] for f in found], pa.int64()), *(pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (ids, scores))],
+                    ["query_id", "doc_ids", "scores"],
+                )
 
     return answer
 
@@ -137,37 +167,31 @@ def _answers(k: int, mean_words: float):
 def similar_texts(docs: DataFrame, is_query: str, k: int = 10) -> DataFrame:
     """The ``k`` other documents (doc_id, text) that best match each document that ``is_query`` selects.
 
-    A query is the 25 terms of its whole text with the highest tf * idf. Returns
-    query_id, rank from 1, doc_id and score (BM25), ties to the smaller doc_id;
-    documents that share no query term are no matches, so a query may have fewer
-    rows or none. Null, empty and blank texts and rows without an id take no part.
+    A query is all distinct terms of its text. Returns query_id, rank from 1,
+    doc_id and score (BM25), ties to the smaller doc_id; documents that share no
+    query term are no matches, so a query may have fewer rows or none. Null, empty
+    and blank texts and rows without an id take no part.
     """
     index = stored(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_terms, TERMS), "terms").where("n_words > 0")
     total = index.agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"), F.sum(F.size("terms")).alias("postings")).first()
-    shards = -(-(total["postings"] or 1) // SHARD_POSTINGS)
-    frequency = index.select("terms").mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    idf = F.log(1 + (total["docs"] - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    asked = index.where(is_query).select("doc_id", F.explode(F.arrays_zip("terms", "counts")).alias("x")).select("doc_id", "x.*").toDF("doc_id", "term", "n_own")
-    strongest = Window.partitionBy("doc_id").orderBy(F.desc(F.col("n_own") * F.col("idf")), "term")
+    postings = total["postings"] or 1
+    shards = max(-(-postings // SHARD_POSTINGS), min(docs.sparkSession.sparkContext.defaultParallelism, -(-postings // LEAST_POSTINGS)))
+    frequency = index.select("terms").mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").cast("int").alias("n"))
+    asked = index.where(is_query).select("doc_id", F.explode("terms").alias("term"))
     queries = stored(
-        asked.join(frequency, "term")
-        .withColumn("idf", idf)
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= QUERY_TERMS)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("term", "idf"))).alias("terms")),
-        "queries",
+        asked.join(frequency, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("term", "n"))).alias("terms")), "queries"
     )
     everywhere = queries.select(
         F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"), F.lit(True).alias("is_query"), "doc_id",
-        F.lit(0).cast("long").alias("n_words"), F.col("terms.term").alias("terms"), F.col("terms.idf").alias("values"),
-    )
-    own = index.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), F.lit(False).alias("is_query"), "doc_id", "n_words", "terms",
-        F.col("counts").cast("array<double>").alias("values"),
+        F.lit(0).cast("long").alias("n_words"), F.col("terms.term").alias("terms"), F.col("terms.n").alias("counts"),
     )
+    own = index.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), F.lit(False).alias("is_query"), "doc_id", "n_words", "terms", "counts")
     rows = own.union(everywhere).repartition(int(shards), "shard").sortWithinPartitions("shard", "is_query")
     mean = (total["words"] or 0) / max(1, total["docs"])
-    found = rows.mapInArrow(_answers(k, mean), "query_id long, doc_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    found = rows.mapInArrow(_answers(k, total["docs"], mean), "query_id long, doc_ids array<long>, scores array<double>")
+    # Sorted by falling score, then by id; a shard's answers stay one row until only the best are left.
+    matches = F.transform(F.arrays_zip("doc_ids", "scores"), lambda x: F.struct((-x["scores"]).alias("below"), x["doc_ids"].alias("doc_id")))
+    best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list(matches))), 1, k).alias("best"))
+    return best.select("query_id", F.posexplode("best").alias("place", "x")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "x.doc_id", (-F.col("x.below")).alias("score")
+    )

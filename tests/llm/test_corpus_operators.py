@@ -194,23 +194,22 @@ def test_neighbours_are_found_and_scored_exactly(spark):
     assert sorted(r["vec_id"] for r in got if r["query_id"] == 100) == [101, 102, 103, 104, 105]
 
 
-def test_search_equals_scoring_every_document(docs):
+@pytest.mark.parametrize("postings", [1_000_000, 1_000])
+def test_search_equals_scoring_every_document(docs, monkeypatch, postings):
+    monkeypatch.setattr("ledgerlake.llm.text_search.SHARD_POSTINGS", postings)
     texts = {i: Counter(t.lower().split()) for i, t in _rows(docs).items() if i >= 8}
     got = {}
     for r in similar_texts(docs.where("doc_id >= 8"), "doc_id % 20 = 0", k=5).orderBy("query_id", "rank").collect():
-        got.setdefault(r["query_id"], []).append(r["score"])
+        got.setdefault(r["query_id"], []).append((r["rank"], r["doc_id"], r["score"]))
     frequency, mean = Counter(w for c in texts.values() for w in c), sum(sum(c.values()) for c in texts.values()) / len(texts)
     idf = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
-    checked = 0
-    for q in (i for i in texts if i % 20 == 0):
-        strongest = sorted(texts[q], key=lambda w: -texts[q][w] * idf[w])
-        if len(strongest) > 25 and math.isclose(*(texts[q][w] * idf[w] for w in strongest[24:26])):
-            continue  # either term may be the last one
-        score = lambda c: sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in strongest[:25] if w in c)
-        best = sorted((s for i, c in texts.items() if i != q and (s := score(c)) > 0), reverse=True)[:5]
-        assert np.allclose(got.get(q, []), best)
-        checked += 1
-    assert checked
+    queries = [i for i in texts if i % 20 == 0]
+    assert max(len(texts[q]) for q in queries) > 25
+    for q in queries:
+        score = lambda c: sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in sorted(texts[q]) if w in c)
+        best = sorted((-round(s, 9), i) for i, c in texts.items() if i != q and (s := score(c)) > 0)[:5]
+        assert [(r, i) for r, i, _ in got.get(q, [])] == [(r, i) for r, (_, i) in enumerate(best, 1)]
+        assert np.allclose([s for _, _, s in got.get(q, [])], [-s for s, _ in best])
 
 
 def test_toxicity_is_learned_and_clean_texts_stay_clean(spark):
