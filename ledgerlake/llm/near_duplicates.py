@@ -11,11 +11,15 @@
    Documents already reached are not compared again, so no list of pairs is
    ever written, only the links that hold a block's groups together.
 4. Connected components of those links give the groups.
+
+Of the pairs exactly at the threshold, banding and comparison together miss about
+1 in 17,000 at 85 % and 1 in 19,000 at 80 %; of more similar pairs, fewer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from math import comb
 
 import numpy as np
@@ -31,12 +35,12 @@ from ledgerlake.llm.words import hash_words, plain_strings, slices, split_words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # per cent of the union
-BANDS, BAND_ROWS = 18, 7
+HASHES = 126
+BAND_MISS = 5e-5  # accepted share of pairs at the threshold that have no band in common
 STEP = 21  # hashes compared before the next decision
-MISS = 1e-5  # accepted probability of giving up a pair that is similar enough
+MISS = 1e-6  # a pair is given up when its probability of being similar enough is lower
 BLOCK = 1_000  # documents of one bucket compared in one go
 
-HASHES = BANDS * BAND_ROWS
 FACTORS = np.random.default_rng(7).integers(1, 2**63, HASHES + SHINGLE_WORDS + 1, np.uint64) * np.uint64(2) + np.uint64(1)
 PRINTS = "doc_id long, n_shingles long, twin binary, shingles binary, signature binary, bands array<long>"
 
@@ -59,7 +63,16 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and hashes in each: the longest bands that miss few enough pairs of that similarity."""
+    for rows in range(HASHES, 0, -1):
+        if (1 - (percent / 100) ** rows) ** (HASHES // rows) <= BAND_MISS:
+            return HASHES // rows, rows
+    raise ValueError(f"{HASHES} hashes are too few for a similarity of {percent} %")
+
+
+def _prints(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    bands, band_rows = banding(percent)
     for batch in (part for whole in batches for part in slices(whole)):
         sets = shingle_sets(plain_strings(batch.column("text")))
         full = [s for s in sets if len(s)]
@@ -68,11 +81,11 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least = np.zeros((len(full), HASHES), np.uint64)
         for k in range(HASHES if full else 0):
             least[:, k] = np.minimum.reduceat(every * FACTORS[k], begins)
-        keys = np.zeros((len(full), BANDS), np.uint64)
-        for k in range(BAND_ROWS):
-            keys = (keys ^ least[:, k::BAND_ROWS]) * FACTORS[k]
+        keys = np.zeros((len(full), bands), np.uint64)
+        for k in range(band_rows):
+            keys = (keys ^ least[:, k : bands * band_rows : band_rows]) * FACTORS[k]
             keys ^= keys >> np.uint64(29)
-        keys += np.arange(BANDS, dtype=np.uint64) * FACTORS[-1]
+        keys += np.arange(bands, dtype=np.uint64) * FACTORS[-1]
         signatures, rows = (least >> np.uint64(48)).astype(np.uint16), iter(range(len(full)))
         at = [next(rows) if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays(
@@ -88,7 +101,7 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def least_agreement(hashes: int, threshold: float = SIMILARITY / 100, miss: float = MISS) -> int:
+def least_agreement(hashes: int, threshold: float, miss: float = MISS) -> int:
     """Fewest equal hashes of ``hashes`` at which similarity >= ``threshold`` is still likelier than ``miss``.
 
     With a uniform prior the posterior is a beta distribution, whose upper tail
@@ -102,10 +115,14 @@ def least_agreement(hashes: int, threshold: float = SIMILARITY / 100, miss: floa
     return hashes
 
 
-LEAST = [least_agreement(n) for n in range(STEP, HASHES + 1, STEP)]
+def decisions(percent: int) -> list[int]:
+    """The fewest equal hashes with which a pair goes on after each step."""
+    return [least_agreement(n, percent / 100) for n in range(STEP, HASHES + 1, STEP)]
 
 
-def links_within(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, sets: list[bytes]) -> list[tuple[int, int]]:
+def links_within(
+    ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, sets: list[bytes], percent: int, enough: list[int]
+) -> list[tuple[int, int]]:
     """Links that connect the similar documents of one block, each to its group's smallest id."""
     left, links = np.argsort(ids, kind="stable"), []
     while len(left):
@@ -113,9 +130,9 @@ def links_within(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, set
         reached = [root]
         while reached and len(left):
             x = reached.pop()
-            near = left[100 * np.minimum(sizes[left], sizes[x]) >= SIMILARITY * np.maximum(sizes[left], sizes[x])]
+            near = left[100 * np.minimum(sizes[left], sizes[x]) >= percent * np.maximum(sizes[left], sizes[x])]
             equal = np.zeros(len(near), np.int64)
-            for step, least in enumerate(LEAST):
+            for step, least in enumerate(enough):
                 part = slice(step * STEP, (step + 1) * STEP)
                 equal += (signatures[near, part] == signatures[x, part]).sum(axis=1)
                 near, equal = near[equal >= least], equal[equal >= least]
@@ -123,7 +140,7 @@ def links_within(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, set
             found = []
             for y in near.tolist():
                 both = len(np.intersect1d(mine, np.frombuffer(sets[y], np.uint64), assume_unique=True))
-                if 100 * both >= SIMILARITY * (sizes[x] + sizes[y] - both):
+                if 100 * both >= percent * (sizes[x] + sizes[y] - both):
                     found.append(y)
             if found:
                 left = left[~np.isin(left, found)]
@@ -132,14 +149,15 @@ def links_within(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, set
     return links
 
 
-def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links of consecutive rows with the same bucket and block; a block may span batches."""
     held: list[pa.RecordBatch] = []
+    enough = decisions(percent)
 
     def linked(parts: list[pa.RecordBatch]) -> list[tuple[int, int]]:
         rows = pa.Table.from_batches(parts)
         signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, HASHES)
-        return links_within(rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy(), signatures, rows["shingles"].to_pylist())
+        return links_within(rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy(), signatures, rows["shingles"].to_pylist(), percent, enough)
 
     def as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
         ends = np.array(links, np.int64).reshape(-1, 2)
@@ -163,14 +181,14 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_batch(linked(held))
 
 
-def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the members (band, block, doc_id) of every block."""
     dealt = members.join(sets, "doc_id").repartition("band", "block").sortWithinPartitions("band", "block")
-    return stored(dealt.mapInArrow(_block_links, "a long, b long"), "near-links")
+    return stored(dealt.mapInArrow(partial(_block_links, percent=percent), "a long, b long"), "near-links")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group the documents (doc_id, text) whose shingle sets overlap by 85 % or more.
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+    """Group the documents (doc_id, text) whose shingle sets overlap by ``percent`` of their union or more.
 
     Returns a row per input row: doc_id, n_shingles, component_id (the smallest
     doc_id reachable over such overlaps, its own included) and kept (it is that
@@ -179,7 +197,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     share an id count as one document. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    prints = stored(texts.mapInArrow(_prints, PRINTS).drop("shingles", "signature"), "prints")
+    printed = partial(_prints, percent=percent)
+    prints = stored(texts.mapInArrow(printed, PRINTS).drop("shingles", "signature"), "prints")
     known = prints.where("doc_id is not null and twin is not null")
     heads = known.groupBy("twin").agg(F.min("doc_id").alias("head"))
     banded = stored(
@@ -200,10 +219,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(banded.join(buckets, "band").withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)")), "members")
     # Sets are large, so they are made again for candidates instead of being kept for all.
     candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(candidates.mapInArrow(_prints, PRINTS).select("doc_id", "n_shingles", "signature", "shingles"), "sets")
+    sets = stored(candidates.mapInArrow(printed, PRINTS).select("doc_id", "n_shingles", "signature", "shingles"), "sets")
     # First every block by itself, with its bucket's first document in each, which ties a large group's blocks together.
     blocks = F.when(F.col("doc_id") == F.col("first"), F.expr("sequence(0L, blocks - 1)")).otherwise(F.array("own"))
-    links = _links(members.select("doc_id", "band", F.explode(blocks).alias("block")), sets)
+    links = _links(members.select("doc_id", "band", F.explode(blocks).alias("block")), sets, percent)
     large = members.where("blocks > 1")
     if not large.isEmpty():
         # Then documents of different blocks, in buckets that are not one group by now.
@@ -212,7 +231,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         mixed = large.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
         pairs = F.expr("transform(sequence(0L, blocks - 1), k -> least(k, own) * blocks + greatest(k, own))")
         across = large.join(mixed.select("band"), "band", "left_semi").select("doc_id", "band", F.explode(pairs).alias("block"))
-        links = links.union(_links(across, sets))
+        links = links.union(_links(across, sets, percent))
     groups = connected_components(links).withColumnRenamed("node", "head")
     alone = F.col("doc_id").isNull()
     return (

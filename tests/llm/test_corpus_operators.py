@@ -15,7 +15,7 @@ import pytest
 from ledgerlake.llm import huffman, web_archives
 from ledgerlake.llm.chat_format import conversation_digests
 from ledgerlake.llm.mixing import document_rates
-from ledgerlake.llm.near_duplicates import near_duplicates
+from ledgerlake.llm.near_duplicates import HASHES, STEP, banding, decisions, near_duplicates
 from ledgerlake.llm.neighbours import nearest_neighbours
 from ledgerlake.llm.packing import fill, pack_documents
 from ledgerlake.llm.storage import new_folder
@@ -70,6 +70,20 @@ def test_near_duplicate_groups_equal_brute_force(docs, monkeypatch):
         assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_few_pairs_at_the_threshold_are_missed(percent):
+    share, (bands, rows) = percent / 100, banding(percent)
+    missed, equal = (1 - share**rows) ** bands, {0: 1.0}
+    for enough in decisions(percent):
+        after = Counter()
+        for n, p in equal.items():
+            for k in range(STEP + 1):
+                after[n + k] += p * math.comb(STEP, k) * share**k * (1 - share) ** (STEP - k)
+        missed += sum(p for n, p in after.items() if n < enough)
+        equal = {n: p for n, p in after.items() if n >= enough}
+    assert bands * rows <= HASHES and missed < 6e-5
+
+
 def _encoded(docs, end: int) -> dict[int, bytes]:
     from tokenizers import Tokenizer
 
