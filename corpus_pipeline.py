@@ -20,6 +20,9 @@ from ledgerlake.llm.storage import stored
 from ledgerlake.llm.toxicity import toxicity_scores
 from ledgerlake.session import read_table
 
+# Documents that share this much of their shingles, in per cent, are near duplicates in the corpus.
+NEAR_PERCENT = 80
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among those rejected; rows without an id stay."""
@@ -31,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return _without(docs, near_duplicates(docs, NEAR_PERCENT).where("not kept"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerlake.llm import huffman, web_archives
 from ledgerlake.llm.chat_format import conversation_digests
 from ledgerlake.llm.mixing import document_rates
@@ -70,6 +71,13 @@ def test_near_duplicate_groups_equal_brute_force(docs, monkeypatch):
         assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"word{i}" for i in range(54)]  # 50 shingles, of which one changed word leaves 45 of 55
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:20], "changed", *words[21:]]))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+    assert near_duplicates(docs).where("kept").count() == 2
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_few_pairs_at_the_threshold_are_missed(percent):
     share, (bands, rows) = percent / 100, banding(percent)
