@@ -4,7 +4,8 @@ Documents are cut into full windows plus one remainder each. Remainders wait
 in a pool; for each new window, a subset-sum search over the pool's lengths,
 held as the bits of one integer, finds the multiset that fills it closest to
 capacity. Windows that fill exactly leave at once; other remainders wait for
-more documents, and only a task's last windows carry padding. Every task packs
+more documents. Where none come, one more remainder is cut to fill the gap, so
+only a task's last window carries padding. Every task packs
 what it reads, so there is no shuffle and a repeated task gives the same rows.
 """
 
@@ -23,7 +24,7 @@ from ledgerlake.llm.words import plain_strings, slices
 
 WINDOW = 1024
 END_ID = 0
-# Remainders that wait in one task at most before windows with some padding may leave too.
+# Remainders that wait in one task at most before some are cut to fill windows.
 WAITING = 20_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -64,14 +65,18 @@ class Pool:
         self.pieces.setdefault(length, []).append(piece)
 
     def windows(self, last: bool) -> Iterator[tuple]:
-        """Pieces with sequence and offset; exact windows only, unless it's the last call or too many wait."""
+        """Pieces with sequence and offset; remainders are cut only in the last call or if too many wait."""
         counts = {n: len(p) for n, p in self.pieces.items()}
         waiting = sum(counts.values())
         while waiting:
             chosen = fill(self.capacity, counts)
-            times = min(counts[n] // k for n, k in chosen.items())
-            leaves = last or waiting > WAITING or sum(n * k for n, k in chosen.items()) == self.capacity
-            for n, k in chosen.items():
+            gap = self.capacity - sum(n * k for n, k in chosen.items())
+            leaves = last or waiting > WAITING or not gap
+            # Whatever is left is longer than the gap, or it would have been chosen.
+            cut = max((n for n, c in counts.items() if c > chosen.get(n, 0)), default=0) if leaves and gap else 0
+            taken = chosen | ({cut: chosen.get(cut, 0) + 1} if cut else {})
+            times = min(counts[n] // k for n, k in taken.items())
+            for n, k in taken.items():
                 counts[n] -= k * times
                 waiting -= k * times
             if not leaves:
@@ -82,7 +87,14 @@ class Pool:
                     for _ in range(k):
                         yield *self.pieces[n].pop(), self.sequence, offset
                         offset += n
+                if cut:
+                    doc, start, total, ids = self.pieces[cut].pop()
+                    yield doc, start, total, ids[: 4 * gap], self.sequence, offset
+                    self.add((doc, start + gap, total, ids[4 * gap :]), cut - gap)
                 self.sequence += 1
+            if cut:
+                counts[cut - gap] = counts.get(cut - gap, 0) + times
+                waiting += times
 
 
 def _packer(tokenizer_file: str, capacity: int, end_id: int):

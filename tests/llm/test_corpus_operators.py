@@ -18,7 +18,7 @@ from ledgerlake.llm.chat_format import conversation_digests
 from ledgerlake.llm.mixing import document_rates
 from ledgerlake.llm.near_duplicates import HASHES, STEP, banding, decisions, near_duplicates
 from ledgerlake.llm.neighbours import nearest_neighbours
-from ledgerlake.llm.packing import fill, pack_documents
+from ledgerlake.llm.packing import Pool, fill, pack_documents
 from ledgerlake.llm.storage import new_folder
 from ledgerlake.llm.text_search import similar_texts
 from ledgerlake.llm.token_counts import Vocabulary, token_counts
@@ -133,6 +133,19 @@ def test_windows_are_filled_as_full_as_any_choice_allows():
         assert sum(n * k for n, k in chosen.items()) == max(reach) and all(k <= counts[n] for n, k in chosen.items())
 
 
+def test_remainders_that_fit_nowhere_are_cut_to_fill_windows():
+    pool, ids = Pool(64, 0), np.arange(40, dtype="<u4").tobytes()
+    for doc in range(30):
+        pool.add((doc, 0, 40, ids), 40)
+    pieces, filled = {}, Counter()
+    for doc, start, _, part, sequence, offset in pool.windows(last=True):
+        assert offset == filled[sequence]
+        filled[sequence] += len(part) // 4
+        pieces.setdefault(doc, []).append((start, part))
+    assert sorted(filled.values()) == [30 * 40 % 64] + [64] * (30 * 40 // 64)
+    assert all(b"".join(p for _, p in sorted(parts)) == ids for parts in pieces.values()) and len(pieces) == 30
+
+
 @pytest.mark.parametrize("used", [0, 1, 2, 300])
 def test_huffman_codes_round_trip_within_their_limit(used):
     counts = np.zeros(500, np.int64)
