@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.jobs import LANGUAGE_WEIGHTS, tokenizer_file
-from ledgerlake.llm.mixing import document_rates
+from ledgerlake.llm.mixing import document_rates, with_present_shares
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.storage import stored
@@ -38,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as its rate asks for; every document at least once."""
-    rates = document_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
+    """Each document as often as its rate asks for, at least once; languages without a weight keep their share."""
+    labelled = docs.select("text", F.col("lang").alias("domain"))
+    rates = document_rates(docs, labelled, with_present_shares(labelled, LANGUAGE_WEIGHTS))
     copies = rates.where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
     mixed = docs.join(copies, "doc_id", "left").withColumn("_copies", F.coalesce("_copies", F.lit(1))).where("_copies > 0")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)

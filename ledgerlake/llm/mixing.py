@@ -64,13 +64,24 @@ def _rate(p: str, errors: list[list[float]]) -> Column:
     return F.aggregate(steps, F.lit(1.0), lambda rate, e: F.greatest(F.lit(0.0), rate - slope(e)))
 
 
+def with_present_shares(labelled: DataFrame, weights: dict[str, float]) -> dict[str, float]:
+    """The weights, and for each other domain of ``labelled`` (text, domain) its present share of the tokens.
+
+    The given weights share what the others leave.
+    """
+    counted = labelled.where("domain is not null").groupBy("domain").agg(F.sum(F.size(_words())).alias("tokens")).collect()
+    total = sum(r["tokens"] for r in counted) or 1
+    others = {r["domain"]: r["tokens"] / total for r in counted if r["domain"] not in weights}
+    return {d: w * (1 - sum(others.values())) for d, w in weights.items()} | others
+
+
 def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
     """How often each document (doc_id, text) should occur in a mix with the given domain weights.
 
     ``labelled`` (text, domain) teaches the domains; domains without a weight, and
     weights of unknown domains, count as zero. The size of the mix is the
     smallest in which no rate is below 1, so that documents are repeated rather
-    than lost; only where a domain has no weight, rates may fall to 0. Returns a row per input
+    than lost; only documents likeliest of a domain without weight may fall to 0. Returns a row per input
     row: doc_id, tokens, domain (the likeliest), p (of all domains in
     alphabetical order), rate, and copies: the rate rounded up or down by a hash of
     the id, so that copies add up to the rates. Without any labels, every rate is
@@ -80,9 +91,9 @@ def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
     known = stored(posteriors, "posteriors")
     total = lambda rate: [F.sum(F.col("tokens") * F.col("p")[k] * rate) for k in range(len(domains))]
     errors: list[list[float]] = []
+    share = [max(0.0, weights.get(d, 0.0)) for d in domains]
     if domains:
         now = [x or 0.0 for x in known.agg(*total(F.lit(1.0))).first()]
-        share = [max(0.0, weights.get(d, 0.0)) for d in domains]
         size = max((n / w for n, w in zip(now, share) if w), default=0.0)
         scale, goal = [max(n, 1e-9) for n in now], [w * size for w in share]
         while size and len(errors) < STEPS and max(abs(n - g) / s for n, g, s in zip(now, goal, scale)) > TOLERANCE:
@@ -90,7 +101,7 @@ def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
             now = [x or 0.0 for x in known.agg(*total(_rate("p", errors))).first()]
     # Rates are linear in p until one reaches 0, so the lowest belongs to a document wholly of one domain.
     lowest = 1.0
-    for k in range(len(domains)):
+    for k in (k for k, w in enumerate(share) if w):
         pure = 1.0
         for error in errors:
             pure = max(0.0, pure - error[k])
@@ -98,6 +109,9 @@ def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
     rate = F.round(_rate("p", errors) / (lowest or 1.0), 3)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     likeliest = F.element_at(F.array(*map(F.lit, domains)), F.array_position("p", F.array_max("p")).cast("int")) if domains else F.lit(None).cast("string")
+    wanted = [d for d, w in zip(domains, share) if w]
+    if len(wanted) < len(domains):  # a little of an unwanted domain must not cost a document of a wanted one
+        rate = F.when(likeliest.isin(wanted), F.greatest(rate, F.lit(1.0))).otherwise(rate)
     return known.select("doc_id", F.col("tokens").cast("long").alias("tokens"), likeliest.alias("domain"), "p", rate.alias("rate")).withColumn(
         "copies", (F.floor("rate") + (part < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
     )

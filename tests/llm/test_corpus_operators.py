@@ -274,6 +274,15 @@ def test_mix_meets_its_targets_and_keeps_every_document(spark):
     assert {r["rate"] for r in document_rates(table, table.where("false"), {}).collect()} == {1.0}
 
 
+def test_domains_without_a_weight_cost_no_other_documents(spark):
+    rng, parts = random.Random(6), {"en": WORDS[:30], "de": WORDS[30:55], "pt": WORDS[55:]}
+    rows = [(i, " ".join(rng.choices(parts[lang], k=30)), lang) for i, lang in enumerate(("en", "en", "de", "pt") * 60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = document_rates(table, table.withColumnRenamed("lang", "domain"), {"en": 0.5, "de": 0.5}).collect()
+    assert min(r["copies"] for r in got if r["domain"] != "pt") >= 1 and max(r["copies"] for r in got if r["domain"] == "pt") == 0
+    assert corpus_pipeline.mix_to_weights(spark, table, "").select("doc_id").distinct().count() == len(rows)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, vectors = docs.where("false"), spark.createDataFrame([], "vec_id long, embedding array<float>")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
