@@ -15,6 +15,7 @@ from ledgerlake.llm.mixing import document_rates
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.neighbours import nearest_neighbours
 from ledgerlake.llm.packing import pack_documents
+from ledgerlake.llm.shingle_join import similarity_join
 from ledgerlake.llm.text_search import similar_texts
 from ledgerlake.llm.token_counts import token_counts
 from ledgerlake.llm.token_files import encode_documents
@@ -76,3 +77,8 @@ def pack_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in windows of 1024 tokens."""
     pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group that each document belongs to by shared shingles, without missing a link."""
+    return similarity_join(read_table(spark, tables_dir, "documents"))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.hot_joins import join_spread
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import hash_words, plain_strings, slices, split_words
 
@@ -42,7 +43,8 @@ MISS = 1e-6  # a pair is given up when its probability of being similar enough i
 BLOCK = 1_000  # documents of one bucket compared in one go
 
 FACTORS = np.random.default_rng(7).integers(1, 2**63, HASHES + SHINGLE_WORDS + 1, np.uint64) * np.uint64(2) + np.uint64(1)
-PRINTS = "doc_id long, n_shingles long, twin binary, shingles binary, signature binary, bands array<long>"
+PRINTS = "doc_id long, n_shingles long, twin binary, bands array<long>"
+SETS = "doc_id long, n_shingles long, signature binary, shingles binary"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -50,7 +52,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     codes = hash_words(words.distinct)[words.codes] if len(words.codes) else np.zeros(0, np.uint64)
     mixed = np.zeros(len(codes), np.uint64)
-    for k in range(SHINGLE_WORDS):
+    for k in range(min(SHINGLE_WORDS, len(codes))):
         mixed[: len(codes) - k] += codes[k:] * FACTORS[HASHES + k]
     mixed ^= mixed >> np.uint64(31)
     out = []
@@ -71,33 +73,54 @@ def banding(percent: int) -> tuple[int, int]:
     raise ValueError(f"{HASHES} hashes are too few for a similarity of {percent} %")
 
 
+def _signatures(full: list[np.ndarray]) -> np.ndarray:
+    """The least value of every hash over each non-empty set."""
+    every = np.concatenate([np.zeros(0, np.uint64), *full])
+    begins = np.cumsum([0, *map(len, full)])[:-1]
+    least = np.zeros((len(full), HASHES), np.uint64)
+    for k in range(HASHES if full else 0):
+        least[:, k] = np.minimum.reduceat(every * FACTORS[k], begins)
+    return least
+
+
 def _prints(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """What all texts are first compared by: the digest of each set and a key for each band of its signature."""
     bands, band_rows = banding(percent)
     for batch in (part for whole in batches for part in slices(whole)):
         sets = shingle_sets(plain_strings(batch.column("text")))
-        full = [s for s in sets if len(s)]
-        every = np.concatenate([np.zeros(0, np.uint64), *full])
-        begins = np.cumsum([0, *map(len, full)])[:-1]
-        least = np.zeros((len(full), HASHES), np.uint64)
-        for k in range(HASHES if full else 0):
-            least[:, k] = np.minimum.reduceat(every * FACTORS[k], begins)
-        keys = np.zeros((len(full), bands), np.uint64)
+        least = _signatures([s for s in sets if len(s)])
+        keys = np.zeros((len(least), bands), np.uint64)
         for k in range(band_rows):
             keys = (keys ^ least[:, k : bands * band_rows : band_rows]) * FACTORS[k]
             keys ^= keys >> np.uint64(29)
         keys += np.arange(bands, dtype=np.uint64) * FACTORS[-1]
-        signatures, rows = (least >> np.uint64(48)).astype(np.uint16), iter(range(len(full)))
-        at = [next(rows) if len(s) else None for s in sets]
+        rows = iter(keys.view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").cast(pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                pa.array([next(rows) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            ],
+            ["doc_id", "n_shingles", "twin", "bands"],
+        )
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Signature and full set of each text that has words."""
+    for batch in (part for whole in batches for part in slices(whole)):
+        sets = shingle_sets(plain_strings(batch.column("text")))
+        full = np.flatnonzero([len(s) for s in sets])
+        sets = [sets[i] for i in full.tolist()]
+        signatures = (_signatures(sets) >> np.uint64(48)).astype(np.uint16)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id").take(pa.array(full)).cast(pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([s.tobytes() for s in signatures], pa.binary()),
                 pa.array([s.tobytes() for s in sets], pa.binary()),
-                pa.array([None if i is None else signatures[i].tobytes() for i in at], pa.binary()),
-                pa.array([None if i is None else keys[i].view(np.int64) for i in at], pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "twin", "shingles", "signature", "bands"],
+            ["doc_id", "n_shingles", "signature", "shingles"],
         )
 
 
@@ -197,10 +220,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     share an id count as one document. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    printed = partial(_prints, percent=percent)
-    prints = stored(texts.mapInArrow(printed, PRINTS).drop("shingles", "signature"), "prints")
+    prints = stored(texts.mapInArrow(partial(_prints, percent=percent), PRINTS), "prints")
     known = prints.where("doc_id is not null and twin is not null")
-    heads = known.groupBy("twin").agg(F.min("doc_id").alias("head"))
+    heads = known.groupBy("twin").agg(F.min("doc_id").alias("head"), F.count("*").alias("n"))
     banded = stored(
         known.select("doc_id", "bands")
         .join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
@@ -219,7 +241,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     members = stored(banded.join(buckets, "band").withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)")), "members")
     # Sets are large, so they are made again for candidates instead of being kept for all.
     candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(candidates.mapInArrow(printed, PRINTS).select("doc_id", "n_shingles", "signature", "shingles"), "sets")
+    sets = stored(candidates.mapInArrow(_sets, SETS), "sets")
     # First every block by itself, with its bucket's first document in each, which ties a large group's blocks together.
     blocks = F.when(F.col("doc_id") == F.col("first"), F.expr("sequence(0L, blocks - 1)")).otherwise(F.array("own"))
     links = _links(members.select("doc_id", "band", F.explode(blocks).alias("block")), sets, percent)
@@ -233,10 +255,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
         across = large.join(mixed.select("band"), "band", "left_semi").select("doc_id", "band", F.explode(pairs).alias("block"))
         links = links.union(_links(across, sets, percent))
     groups = connected_components(links).withColumnRenamed("node", "head")
-    alone = F.col("doc_id").isNull()
+    classes = heads.join(groups, "head", "left").select("twin", "n", F.coalesce("component", "head").alias("component"))
+    rows = prints.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("twin")).alias("twin"))
     return (
-        prints.select("doc_id", "n_shingles", F.when(~alone, F.col("twin")).alias("twin"))
-        .join(heads.join(groups, "head", "left").select("twin", F.coalesce("component", "head").alias("component")), "twin", "left")
+        join_spread(rows, classes, "twin", prints.count())
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("component_id").isNull() | (F.col("doc_id") == F.col("component_id")))
     )

@@ -44,12 +44,16 @@ def plain_strings(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about ``limit`` bytes of text; a longer text stands alone."""
+    """Cut a batch into runs of rows of about ``limit`` bytes of text; a longer text stands alone.
+
+    Between runs, memory that Arrow keeps for later use is given back: several workers share an executor.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     group = (np.cumsum(sizes) - sizes) // limit
     starts = np.flatnonzero(np.diff(group, prepend=-1))
     for a, b in zip(starts, [*starts[1:], len(group)], strict=True):
         yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
