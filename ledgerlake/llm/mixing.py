@@ -86,19 +86,24 @@ def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
     alphabetical order), rate, and copies: the rate rounded up or down by a hash of
     the id, so that copies add up to the rates. Without any labels, every rate is
     1. Null and empty texts have no tokens and the domains' average membership.
+    off_target is how far a domain's expected tokens are from its target, at most, as
+    a share of its present tokens: more than ``TOLERANCE`` if the targets can't be met.
     """
     posteriors, domains = domain_posteriors(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), labelled)
     known = stored(posteriors, "posteriors")
     total = lambda rate: [F.sum(F.col("tokens") * F.col("p")[k] * rate) for k in range(len(domains))]
     errors: list[list[float]] = []
+    off_target = 0.0
     share = [max(0.0, weights.get(d, 0.0)) for d in domains]
     if domains:
         now = [x or 0.0 for x in known.agg(*total(F.lit(1.0))).first()]
         size = max((n / w for n, w in zip(now, share) if w), default=0.0)
         scale, goal = [max(n, 1e-9) for n in now], [w * size for w in share]
-        while size and len(errors) < STEPS and max(abs(n - g) / s for n, g, s in zip(now, goal, scale)) > TOLERANCE:
+        distance = lambda: max(abs(n - g) / s for n, g, s in zip(now, goal, scale)) if size else 0.0
+        while len(errors) < STEPS and distance() > TOLERANCE:
             errors.append([(n - g) / s for n, g, s in zip(now, goal, scale)])
             now = [x or 0.0 for x in known.agg(*total(_rate("p", errors))).first()]
+        off_target = distance()
     # Rates are linear in p until one reaches 0, so the lowest belongs to a document wholly of one domain.
     lowest = 1.0
     for k in (k for k, w in enumerate(share) if w):
@@ -114,4 +119,4 @@ def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
         rate = F.when(likeliest.isin(wanted), F.greatest(rate, F.lit(1.0))).otherwise(rate)
     return known.select("doc_id", F.col("tokens").cast("long").alias("tokens"), likeliest.alias("domain"), "p", rate.alias("rate")).withColumn(
         "copies", (F.floor("rate") + (part < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
-    )
+    ).withColumn("off_target", F.lit(float(off_target)))

@@ -44,12 +44,14 @@ from ledgerlake.llm.hot_joins import join_spread
 from ledgerlake.llm.near_duplicates import shingle_sets
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import plain_strings, slices
+from ledgerlake.operators.joins import join_checked
 
 SIMILARITY = 80  # per cent of the union
-SHOWN = 25  # per cent of its shingles that a set shows beyond those that it may lack
+SHOWN = 12  # per cent of its shingles that a set shows beyond those that it may lack
 BLOCK = 1_000_000  # shingles of the documents searched in one go
 SKIP = 0.0085  # cost of a step in the merge against one in a binary search; sets how many lists count as long
-PRINTS = "doc_id long, n_shingles long, twin binary"
+PRINTS = "doc_id long, n_shingles long, twin binary, keys array<long>"
+MOST_BROADCAST = 2_000_000  # document ids sent to all executors; more are joined by a shuffle
 
 
 def least_common(size: int, percent: int) -> int:
@@ -71,23 +73,14 @@ def shown(shingles: np.ndarray, percent: int) -> np.ndarray:
     return (shingles[: n - least_common(n, percent) + beyond(n)] >> np.uint64(16)).view(np.int64)
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and digest of each text's set."""
+def _prints(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Size and digest of each text's set, and the keys that it shows."""
     for batch in (part for whole in batches for part in slices(whole)):
         sets = shingle_sets(plain_strings(batch.column("text")))
         twins = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-        columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(twins, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "twin"])
-
-
-def _keys(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """The keys that each set shows, and how many of them a linked set shows, too."""
-    for batch in (part for whole in batches for part in slices(whole)):
-        sets = shingle_sets(plain_strings(batch.column("text")))
         keys = [shown(s, percent) if len(s) else None for s in sets]
-        least = [beyond(least_common(len(s), percent)) for s in sets]
-        columns = [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in ([len(s) for s in sets], least)), pa.array(keys, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "least", "keys"])
+        columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(twins, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "twin", "keys"])
 
 
 class Lists:
@@ -184,12 +177,13 @@ def _links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return stored(dealt.mapInArrow(partial(_search, percent=percent), "a long, b long"), "shingle-links")
 
 
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The keys that several documents show, without documents that have too few of them to be linked."""
+def _shared_keys(keys: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The keys (doc_id, key) that several documents show, without documents that have too few of them to be linked."""
     often = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(keys.drop("n").join(often, "key"), "shared")
-    enough = shared.groupBy("doc_id").agg(F.count("*").alias("found"), F.max("least").alias("least")).where("found >= least")
-    return shared.join(enough.select("doc_id"), "doc_id", "left_semi")
+    shared = stored(keys.join(often, "key"), "shared")
+    common = F.ceil(F.col("size") * percent / 100)
+    enough = shared.groupBy("doc_id").agg(F.count("*").alias("found")).join(sizes, "doc_id").withColumn("least", F.greatest(F.lit(1), F.floor(common * SHOWN / 100)))
+    return shared.join(enough.where("found >= least").select("doc_id", "size", "least", "shown"), "doc_id")
 
 
 def _rare_keys(shared: DataFrame) -> DataFrame:
@@ -240,16 +234,13 @@ def similarity_join(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     An empty table gives an empty result, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    prints = stored(texts.mapInArrow(_prints, PRINTS), "prints")
+    prints = stored(texts.mapInArrow(partial(_prints, percent=percent), PRINTS), "prints")
     known = prints.where("doc_id is not null and twin is not null")
     heads = stored(known.groupBy("twin").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")), "heads")
-    keys = stored(
-        texts.mapInArrow(partial(_keys, percent=percent), "doc_id long, size long, least long, keys array<long>")
-        .join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", "size", "least", F.size("keys").alias("shown"), F.explode("keys").alias("key")),
-        "keys",
-    )
-    shared = stored(_shared_keys(_shared_keys(keys)), "shared")
+    chosen = join_checked(known, heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi", verify=True, max_rows=MOST_BROADCAST)
+    sizes = known.groupBy("doc_id").agg(F.max("n_shingles").alias("size"), F.max(F.size("keys")).alias("shown"))
+    shared = _shared_keys(chosen.select("doc_id", F.explode("keys").alias("key")), sizes, percent)
+    shared = stored(_shared_keys(shared.select("doc_id", "key"), sizes, percent), "shared")
     rare = stored(_rare_keys(shared), "rare")
     texts = texts.join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
     connected = connected_components(rare.join(_blocks(rare, "key"), "key").select("doc_id", "first")).withColumnRenamed("node", "doc_id")

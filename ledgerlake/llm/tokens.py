@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 SPACE = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
 UNSAFE = rf"(^|{SPACE}) ({SPACE}|$)"
 # Distinct pieces remembered by one Python worker; forgetting them changes no result.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 # Words encoded as one text.
 RUN = 2_000
 
@@ -34,7 +34,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         kind = self.tokenizer.pre_tokenizer
         self.by_piece = type(kind).__name__ == "ByteLevel" and not kind.add_prefix_space and self.tokenizer.normalizer is None
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)

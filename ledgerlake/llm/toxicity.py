@@ -155,8 +155,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns a row per input row: doc_id, held_out (crc32 of the id as text is
     divisible by 5; such labels are never learned from), score from 0 to 1 and
     predicted (1 from 0.5 on). Null and empty texts are scored as texts without
-    words; rows without an id are scored, not held out. If the labels are empty or
-    all alike, every score is their mean, or 0. Other columns are ignored.
+    words; rows without an id are scored, not held out. If the labels to learn from are
+    empty or all alike, every score is their mean, or 0; if there are none for the
+    calibration, or none but those, all of them fit the trees, whose scores then stay
+    as they are. Other columns are ignored.
     """
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text"))
@@ -178,10 +180,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.broadcast(chosen), "doc_id"
     )
     inputs = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    for_trees, for_curve = (known.where(part).agg(F.count_distinct("toxic")).first()[0] for part in (fold != 1, fold == 1))
+    calibrated = for_trees == 2 and for_curve > 0
     trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(
-        inputs.transform(known.where(fold != 1)).select("features", "toxic").coalesce(4)
+        inputs.transform(known.where(fold != 1) if calibrated else known).select("features", "toxic").coalesce(4)
     )
     raw = vector_to_array("probability")[1].alias("raw")
+    if not calibrated:
+        plain = trees.transform(inputs.transform(texts.mapInArrow(describe, FEATURES_TYPE))).select("doc_id", held_out, raw.alias("score"))
+        return plain.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     curve = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated").fit(
         trees.transform(inputs.transform(known.where(fold == 1))).select(raw, F.col("toxic").cast("double").alias("toxic")).coalesce(1)
     )

@@ -12,6 +12,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerlake.llm import huffman, web_archives
 from ledgerlake.llm.chat_format import conversation_digests
@@ -28,7 +30,7 @@ from ledgerlake.llm.toxicity import toxicity_scores
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu", "re") for b in ("ban", "dor", "sel", "vit") for c in ("", "s", "en", "ou")]
-ODD_TEXTS = [None, "", "  \t\n ", "one", "ein  Wort   mehr ", "a \n b<|endoftext|>", "één ñ 漢字 🙂", "x" * 30_000]
+ODD_TEXTS = [None, "", "  \t\n ", "one", "ein  Wort   mehr ", "a \n b<|endoftext|>", "a <|endoftext|> b <|endoftext|>c  <|endoftext|>", "<|endoftext|>", "één ñ 漢字 🙂", "x" * 30_000]
 
 
 def _texts(n: int, seed: int) -> list[str]:
@@ -96,7 +98,6 @@ def _encoded(docs, end: int) -> dict[int, bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(BPE)
-    tokenizer.encode_special_tokens = True
     return {i: np.array([*tokenizer.encode(t, add_special_tokens=False).ids, end], "<u4").tobytes() for i, t in _rows(docs).items()}
 
 
@@ -232,9 +233,9 @@ def test_neighbours_are_found_and_scored_exactly(spark):
 @pytest.mark.parametrize("postings", [1_000_000, 1_000])
 def test_search_equals_scoring_every_document(docs, monkeypatch, postings):
     monkeypatch.setattr("ledgerlake.llm.text_search.SHARD_POSTINGS", postings)
-    texts = {i: Counter(t.lower().split()) for i, t in _rows(docs).items() if i >= 8}
+    texts = {i: Counter(t.lower().split()) for i, t in _rows(docs).items() if i >= len(ODD_TEXTS)}
     got = {}
-    for r in similar_texts(docs.where("doc_id >= 8"), "doc_id % 20 = 0", k=5).orderBy("query_id", "rank").collect():
+    for r in similar_texts(docs.where(f"doc_id >= {len(ODD_TEXTS)}"), "doc_id % 20 = 0", k=5).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["rank"], r["doc_id"], r["score"]))
     frequency, mean = Counter(w for c in texts.values() for w in c), sum(sum(c.values()) for c in texts.values()) / len(texts)
     idf = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
@@ -264,6 +265,37 @@ def test_toxicity_is_learned_and_clean_texts_stay_clean(spark):
     assert {r["score"] for r in toxicity_scores(table, table.where("false")).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("fold", [1, 2])
+def test_labels_of_one_fold_are_enough_for_scores(spark, fold):
+    ids = [i for i in range(400) if zlib.crc32(str(i).encode()) % 5 == fold][:40]
+    docs = spark.createDataFrame([(i, "you idiot fool" if i % 2 else "a quiet day at sea") for i in ids], "doc_id long, text string")
+    got = toxicity_scores(docs, docs.selectExpr("doc_id", "doc_id % 2 as toxic")).collect()
+    assert len(got) == len(ids) and all(0 <= r["score"] <= 1 for r in got)
+    if fold == 2:
+        assert all(r["predicted"] == r["doc_id"] % 2 for r in got)
+
+
+def test_stages_drop_pack_and_keep_what_they_should(spark, tmp_path):
+    rng, rows = random.Random(3), []
+    for i, text in enumerate(_texts(400, 11)):
+        insults = " ".join("grumpf" for _ in range(8)) if i % 4 == 0 else ""  # a made-up insult
+        rows.append((i, f"{text} {insults}", ("en", "de")[i % 2]))
+    rows += [(1000, rows[1][1], "en"), (1001, rows[1][1] + " more", "en"), (1002, None, None), (1, rows[1][1], "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("_copies", F.lit(3))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 4 = 0 and doc_id < 1000) as toxic").distinct().write.parquet(f"{tmp_path}/labels.parquet")
+    clean = {r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert len({i for i in range(0, 400, 4)} & clean) <= 5 and len(clean) >= 290
+    single = [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert single.count(1) == 1 and not {1000, 1001} & set(single) and 1002 in single
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns and {r["doc_id"] for r in mixed.collect()} == {r[0] for r in rows}
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in packed} <= clean - {1000, 1001} and len({r["doc_id"] for r in packed}) >= 280
+    none = docs.where("false")
+    assert [stage(spark, none, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES] == [0, 0, 0, 0]
+
+
 def test_mix_meets_its_targets_and_keeps_every_document(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(WORDS[:40] if i % 4 else WORDS[40:], k=30)), "a" if i % 4 else "b") for i in range(400)] + [(900, None, None)]
