@@ -22,6 +22,7 @@ from ledgerlake.session import read_table
 
 # Documents that share this much of their shingles, in per cent, are near duplicates in the corpus.
 NEAR_PERCENT = 80
+COPY = "copy of the document"  # unlike any column name
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -30,23 +31,31 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that are not toxic; texts without words and rows without an id are judged like others."""
     return _without(docs, toxicity_scores(docs, read_table(spark, tables_dir, "labels")).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return _without(docs, near_duplicates(docs, NEAR_PERCENT).where("not kept"))
+    """One document of each group: the one with the smallest id.
+
+    Of rows that share an id, one stays. Texts without words and rows without an id have no duplicates.
+    """
+    kept = _without(docs, near_duplicates(docs, NEAR_PERCENT).where("not kept"))
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as its rate asks for, at least once; languages without a weight keep their share."""
     labelled = docs.select("text", F.col("lang").alias("domain"))
     rates = document_rates(docs, labelled, with_present_shares(labelled, LANGUAGE_WEIGHTS))
-    copies = rates.where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(copies, "doc_id", "left").withColumn("_copies", F.coalesce("_copies", F.lit(1))).where("_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = rates.where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("copies")).alias("rates")
+    times = F.greatest(F.col("rates.copies"), F.lit(1))  # also where there is no rate
+    mixed = docs.alias("docs").join(copies, F.col("docs.doc_id") == F.col("rates.doc_id"), "left")
+    return mixed.select("docs.*", F.explode(F.array_repeat(F.lit(1), times.cast("int"))).alias(COPY)).drop(COPY)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The pieces of all documents in their windows; a null text is an empty one, and every row is packed for itself."""
     return pack_documents(docs, tokenizer_file())
 
 
