@@ -6,9 +6,6 @@ whole-stage code generation and never calls Python per row.
 
 from __future__ import annotations
 
-from decimal import Decimal
-from math import isqrt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +14,8 @@ MONEY = "decimal(18,2)"
 WIDE_MONEY = "decimal(38,2)"
 # Cents are split at this power of ten so that sums of their squares stay exact.
 HALF = 10**9
+WHOLE = "decimal(38,0)"
+DEVIATION_BITS = 61  # a deviation in cents of the money type is below two to this power
 
 # A plain decimal number once thousands points are dropped and the decimal
 # comma has become a point: optional sign, digits, optional fraction and
@@ -84,28 +83,49 @@ def mean_money(c) -> Column:
     return rounded_ratio(F.sum(_col(c)), F.count(_col(c)))
 
 
-def _deviation(n: int, high, low, high_squares, products, low_squares) -> Decimal | None:
-    """Sample standard deviation in money, from exact sums over the two halves of the cents."""
-    if not n:
-        return None
-    if n == 1:
-        return Decimal("0.00")
-    total = int(high) * HALF + int(low)
-    squares = int(high_squares) * HALF**2 + 2 * int(products) * HALF + int(low_squares)
-    # Half up: the root of four times the variance, plus one, halved.
-    cents = (isqrt(4 * (n * squares - total * total) // (n * (n - 1))) + 1) // 2
-    return Decimal(cents).scaleb(-2)
+def _whole(c) -> Column:
+    return c.cast(WHOLE)
+
+
+def _halved(c: Column) -> tuple[Column, Column]:
+    """A whole number as its high part (rounded down) and low part by HALF."""
+    low = F.pmod(c, _whole(F.lit(HALF)))
+    return _whole((c - low) / F.lit(HALF)), low
+
+
+def _root_of_variance(sums: Column) -> Column:
+    """Cents of the deviation from the exact sums over the two halves of the cents.
+
+    It is the largest number whose lower rounding limit, squared, does not exceed the
+    variance, found bit by bit. Both sides are multiplied by 4 n (n - 1) and compared
+    in three parts by powers of HALF, so only whole numbers are involved.
+    """
+    n, high, low = sums["n"], sums["high"], sums["low"]
+    pairs = _whole(n * (n - 1))
+    parts = (
+        4 * (n * sums["high_squares"] - high * high),
+        8 * (n * sums["products"] - high * low),
+        4 * (n * sums["low_squares"] - low * low),
+    )
+
+    def longer(found: Column, bit: Column) -> Column:
+        x1, x0 = _halved(_whole(2 * (found + bit) - 1))
+        squares = (x1 * x1, 2 * x1 * x0, x0 * x0)
+        first, second, third = (_whole(a - pairs * _whole(b)) for a, b in zip(parts, squares))
+        carried = _halved(_whole(second + _halved(third)[0]))[0]
+        return F.when(first + carried >= 0, _whole(found + bit)).otherwise(found)
+
+    bits = F.array(*(_whole(F.lit(1 << k)) for k in reversed(range(DEVIATION_BITS))))
+    return F.when(n > 1, F.aggregate(bits, _whole(F.lit(0)), longer)).when(n == 1, _whole(F.lit(0)))
 
 
 def stddev_money(c) -> Column:
     """Aggregate: sample standard deviation rounded half up to cents; 0 for one row.
 
-    Sums of the cents and their squares are exact at any magnitude, and the
-    rounding is settled on whole numbers, one small calculation per group.
+    Exact at any magnitude of the money type, for groups of up to 10^9 rows.
     """
-    cents = _cents(_col(c).cast(MONEY))
-    low = F.pmod(cents, F.lit(HALF).cast("decimal(38,0)"))
-    high = ((cents - low) / F.lit(HALF)).cast("decimal(19,0)")
-    low = low.cast("decimal(19,0)")
-    sums = (F.sum(x.cast("decimal(38,0)")) for x in (high, low, high * high, high * low, low * low))
-    return F.udf(_deviation, WIDE_MONEY)(F.count(_col(c)), *sums).cast(MONEY)
+    high, low = (x.cast("decimal(19,0)") for x in _halved(_cents(_col(c).cast(MONEY))))
+    terms = {"high": high, "low": low, "high_squares": high * high, "products": high * low, "low_squares": low * low}
+    sums = F.struct(_whole(F.count(_col(c))).alias("n"), *(_whole(F.sum(_whole(x))).alias(name) for name, x in terms.items()))
+    # The sums are named once, as they occur in every step of the search.
+    return (F.transform(F.array(sums), _root_of_variance)[0] / F.lit(100)).cast(MONEY)

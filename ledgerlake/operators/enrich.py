@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.periods import period_label
 from ledgerlake.operators.joins import join_checked
 from ledgerlake.operators.ledger import QUARTERLY_TOTALS_CTE
-from ledgerlake.operators.registry import REGISTRY_CTE
+from ledgerlake.operators.registry import CNPJ_VALID_SQL_EXPR, REGISTRY_CTE
 
 # Attribute defaults for totals whose registry value is null (or unmatched).
 REGISTRY_DEFAULTS = {"legal_name": "DESCONHECIDA", "category": "ND", "state": "BR"}
@@ -36,6 +36,12 @@ SERVING_COLUMNS = [
 ]
 
 
+def served_entries(reg_table: DataFrame) -> DataFrame:
+    """Registry entries whose operators can be served, with the attributes that serving rows show."""
+    shown = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in REGISTRY_DEFAULTS.items()}
+    return reg_table.where("cnpj_valid").withColumns(shown)
+
+
 def enrich_with_registry(totals: DataFrame, reg_table: DataFrame) -> DataFrame:
     """Left-join totals to the registry on the cleaned id, with defaults for nulls.
 
@@ -253,3 +259,16 @@ SELECT s.reg_id, s.year, s.quarter, s.legal_name, s.files, s.source_file AS serv
 FROM ranked s JOIN ranked n
   ON s.reg_id = n.reg_id AND s.quarter = n.quarter AND s.year IS NOT DISTINCT FROM n.year
 WHERE s.lowest = 1 AND n.newest = 1 AND s.files > 1"""
+
+SUGGEST_CNPJ_REPAIRS_SQL = f"""WITH {ENRICHED_CTE},
+places AS (SELECT unnest(range(1, 15)) AS place),
+digits AS (SELECT unnest(range(0, 10)) AS digit),
+variants AS (
+  SELECT reg_id, cnpj, legal_name, left(cnpj_digits, place - 1) || digit || substr(cnpj_digits, place + 1) AS d
+  FROM registry, places, digits
+  WHERE length(cnpj_digits) = 14 AND NOT cnpj_valid AND substr(cnpj_digits, place, 1) <> CAST(digit AS VARCHAR)
+)
+SELECT v.reg_id, d AS suggested, v.cnpj, v.legal_name,
+       coalesce((SELECT sum(amount) FROM enriched e WHERE e.reg_id = v.reg_id AND NOT e.cnpj_valid), 0) AS rejected_amount,
+       (SELECT min(r.reg_id) FROM registry r WHERE r.cnpj_digits = d) AS held_by
+FROM variants v WHERE {CNPJ_VALID_SQL_EXPR}"""

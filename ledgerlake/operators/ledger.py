@@ -20,6 +20,7 @@ from ledgerlake.functions.periods import (
     quarter_start_date,
     year_from_folder,
 )
+from ledgerlake.operators.joins import join_checked
 
 LINE_KEY = ["source_file", "line_no"]
 EXPENSE_PREFIX = "4"
@@ -122,20 +123,57 @@ def cleaned_expense_lines(ledger: DataFrame, prefix: str = EXPENSE_PREFIX, *carr
     )
 
 
-def totals_from_lines(lines: DataFrame) -> DataFrame:
+def totals_from_lines(lines: DataFrame, kind: str = MONEY) -> DataFrame:
     """Sum cleaned line amounts per (source_file, reg_id, quarter, year)."""
     return lines.groupBy("source_file", "reg_id", "quarter", "year").agg(
-        F.sum("amount").cast(MONEY).alias("amount")
+        F.sum("amount").cast(kind).alias("amount")
     )
 
 
-def quarterly_totals(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> DataFrame:
+def quarterly_totals(ledger: DataFrame, prefix: str = EXPENSE_PREFIX, kind: str = MONEY) -> DataFrame:
     """Per-file expense totals per operator and quarter, before any registry join.
 
     Two files of one quarter give two rows; ids missing from the registry and
-    the empty id are kept.
+    the empty id are kept. A total beyond ``kind`` is an error.
     """
-    return totals_from_lines(cleaned_expense_lines(ledger, prefix))
+    return totals_from_lines(cleaned_expense_lines(ledger, prefix), kind)
+
+
+def lines_of(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ledger lines of the registrations in ``entries`` (reg_id, cleaned).
+
+    Few entries are sent to the scan, so that other operators' lines are dropped
+    before anything is shuffled.
+    """
+    ids = entries.select(F.col("reg_id").alias("wanted"))
+    return join_checked(ledger, ids, clean_registration_id("reg_id") == F.col("wanted"), "left_semi", verify=True)
+
+
+def account_mismatches(ledger: DataFrame) -> DataFrame:
+    """Parent accounts whose amount is not the sum of the accounts directly below them.
+
+    Amounts are summed per file, operator, quarter, year and account. An account's
+    parent is the longest other account of that group that it begins with. Every
+    account is listed under each of its own beginnings; those under which the group
+    books an amount are its ancestors, and the longest is its parent. So no account is
+    compared with another, and no group is gathered.
+    """
+    group = ["source_file", "reg_id", "quarter", "year"]
+    accounts = cleaned_expense_lines(ledger, "", "account").where("account <> ''").groupBy(*group, "account").agg(
+        F.sum("amount").cast(WIDE_MONEY).alias("amount")
+    )
+    beginnings = accounts.withColumn("n", F.explode(F.sequence(F.lit(1), F.length("account"))))
+    listed = beginnings.withColumns({"parent": F.expr("left(account, n)"), "own": F.col("n") == F.length("account")})
+    booked = F.max(F.when(F.col("own"), F.col("amount"))).over(Window.partitionBy(*group, "parent"))
+    ancestors = listed.withColumn("parent_amount", booked).where("not own and parent_amount is not null")
+    nearest = ancestors.groupBy(*group, "account").agg(
+        F.max("amount").alias("amount"), F.max(F.struct("n", "parent", "parent_amount")).alias("nearest")
+    )
+    return (
+        nearest.groupBy(*group, F.col("nearest.parent").alias("account"), F.col("nearest.parent_amount").alias("amount"))
+        .agg(F.sum("amount").cast(WIDE_MONEY).alias("children_amount"), F.count("*").alias("children"))
+        .where("amount <> children_amount")
+    )
 
 
 def leaf_account_totals(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> DataFrame:
@@ -235,7 +273,8 @@ quarterly_totals AS (
   GROUP BY source_file, reg_id, quarter, year
 )"""
 
-QUARTERLY_TOTALS_SQL = f"WITH {QUARTERLY_TOTALS_CTE}\nSELECT * FROM quarterly_totals"
+# The reference SQL of the job itself does not limit sums to the money type.
+QUARTERLY_TOTALS_SQL = f"WITH {QUARTERLY_TOTALS_CTE}\nSELECT * FROM quarterly_totals".replace("DECIMAL(18,2)) AS amount\n  FROM exp_lines", "DECIMAL(38,2)) AS amount\n  FROM exp_lines")
 
 LEAF_ACCOUNT_TOTALS_SQL = f"""
 WITH lines AS (
@@ -260,3 +299,32 @@ FROM lines l LEFT JOIN parents p
      AND l.year IS NOT DISTINCT FROM p.year AND l.account = p.account
 GROUP BY ALL
 """
+
+ACCOUNT_MISMATCHES_SQL = f"""
+WITH accounts AS (
+  SELECT source_file, reg_id, quarter, year, account, sum({CLEAN_AMOUNT_SQL_EXPR}) AS amount
+  FROM (
+    SELECT DISTINCT source_file, line_no, account,
+           {CLEAN_REG_SQL_EXPR.format(c='reg_id')} AS reg_id,
+           {QUARTER_SQL_EXPR} AS quarter, {YEAR_SQL_EXPR} AS year,
+           {AMOUNT_TEXT_SQL_EXPR} AS s_amt
+    FROM ledger_lines
+    WHERE account <> ''
+      AND (suffix(source_file, '.csv') OR suffix(source_file, '.CSV'))
+      AND (contains(folder, 'T') OR contains(folder, 't')))
+  GROUP BY ALL
+),
+parents AS (
+  SELECT c.source_file, c.reg_id, c.quarter, c.year, c.amount, max_by(p.account, length(p.account)) AS parent
+  FROM accounts c JOIN accounts p
+    ON p.source_file = c.source_file AND p.reg_id = c.reg_id AND p.quarter = c.quarter
+       AND p.year IS NOT DISTINCT FROM c.year AND p.account <> c.account AND starts_with(c.account, p.account)
+  GROUP BY c.source_file, c.reg_id, c.quarter, c.year, c.account, c.amount
+)
+SELECT a.source_file, a.reg_id, a.quarter, a.year, a.account, a.amount, sum(p.amount) AS children_amount, count(*) AS children
+FROM parents p JOIN accounts a
+  ON p.source_file = a.source_file AND p.reg_id = a.reg_id AND p.quarter = a.quarter
+     AND p.year IS NOT DISTINCT FROM a.year AND p.parent = a.account
+GROUP BY ALL
+HAVING a.amount <> sum(p.amount)
+"""

@@ -19,6 +19,8 @@ from ledgerlake.functions.ids import (
     cnpj_digits,
     cnpj_digits_valid,
 )
+from ledgerlake.functions.money import WIDE_MONEY
+from ledgerlake.operators.joins import join_checked
 from ledgerlake.operators.ledger import CLEAN_REG_SQL_EXPR
 
 REGISTRY_FIELDS = ["cnpj", "legal_name", "category", "state"]
@@ -67,6 +69,29 @@ def lookup_registration(reg_table: DataFrame) -> DataFrame:
     )
 
 
+def suggest_cnpj_repairs(reg_table: DataFrame, rejected: DataFrame) -> DataFrame:
+    """For each invalid tax id of 14 digits, the valid ids that differ from it in one digit.
+
+    Shows the expense that the entry loses by it (the sum of its ``rejected`` totals) and
+    the registration that holds the suggested id already, if any. A list of 126
+    variants is made per invalid entry, and the check digits leave a few of them.
+    """
+    invalid = reg_table.where("length(cnpj_digits) = 14 and not cnpj_valid").select("reg_id", "cnpj", "legal_name", "cnpj_digits")
+    place, digit = F.explode(F.sequence(F.lit(1), F.lit(14))).alias("place"), F.explode(F.sequence(F.lit(0), F.lit(9))).alias("digit")
+    variants = (
+        invalid.select("*", place)
+        .select("*", digit)
+        .withColumn("suggested", F.expr("overlay(cnpj_digits placing string(digit) from place)"))
+        .where("suggested <> cnpj_digits")
+        .where(cnpj_digits_valid("suggested"))
+    )
+    lost = rejected.groupBy("reg_id").agg(F.sum("amount").cast(WIDE_MONEY).alias("lost"))
+    holders = lookup_registration(reg_table).select(F.col("cnpj_digits").alias("suggested"), F.col("reg_id").alias("held_by"))
+    return join_checked(join_checked(variants, lost, "reg_id"), holders, "suggested").select(
+        "reg_id", "suggested", "cnpj", "legal_name", F.coalesce("lost", F.lit(0)).cast(WIDE_MONEY).alias("rejected_amount"), "held_by"
+    )
+
+
 def registry_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """Entries that differ between two deduplicated registries: added, removed or changed.
 

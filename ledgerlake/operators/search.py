@@ -143,11 +143,17 @@ def history_table(serving: DataFrame) -> DataFrame:
 # --- Logged requests -----------------------------------------------------------
 
 
+def requested_paging() -> tuple[Column, Column, Column]:
+    """Page and page size of a logged request with defaults applied, and whether they are valid."""
+    page = F.coalesce(F.col("page"), F.lit(DEFAULT_PAGE)).cast("bigint")
+    size = F.coalesce(F.col("page_size"), F.lit(DEFAULT_LIMIT)).cast("bigint")
+    return page, size, (page >= 1) & (size >= 1) & (size <= MAX_LIMIT)
+
+
 def normalized_list_requests(requests: DataFrame) -> DataFrame:
     """List requests with defaults applied, validity, sort mode and search target."""
     lst = requests.where(F.col("endpoint") == "list")
-    page = F.coalesce(F.col("page"), F.lit(DEFAULT_PAGE)).cast("bigint")
-    size = F.coalesce(F.col("page_size"), F.lit(DEFAULT_LIMIT)).cast("bigint")
+    page, size, valid = requested_paging()
     field = F.coalesce(F.col("field"), F.lit("razao"))
     target = (
         F.when(field.isin("razao", "geral"), F.lit("name"))
@@ -162,7 +168,7 @@ def normalized_list_requests(requests: DataFrame) -> DataFrame:
         "request_id",
         page.alias("page_n"),
         size.alias("size_n"),
-        ((page >= 1) & (size >= 1) & (size <= MAX_LIMIT)).alias("valid"),
+        valid.alias("valid"),
         F.when(has_term, target).otherwise(F.lit("all")).alias("target"),
         F.when(has_term, ascii_fold(raw_term)).otherwise(F.lit("")).alias("term"),
         mode.alias("mode"),
@@ -535,3 +541,9 @@ SELECT s.request_id, CAST(g.position AS INTEGER) AS position, g.reg_id, g.cnpj,
        g.state, g.total
 FROM spec s JOIN numbered g USING (target, term, mode)
 WHERE g.position BETWEEN (s.p - 1) * s.n + 1 AND s.p * s.n"""
+
+REQUEST_RATES_SQL = """
+SELECT date_trunc('hour', requested_at) AS hour, endpoint, count(*) AS requests,
+       count(*) FILTER (endpoint = 'list' AND (page < 1 OR page_size NOT BETWEEN 1 AND 100)) AS invalid
+FROM api_requests GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerlake import session as S
 from ledgerlake.operators import enrich as E
@@ -48,6 +48,18 @@ def serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.dedup_quarters(E.serving_projection(validated(spark, tables_dir)))
 
 
+def serving_of(spark: SparkSession, tables_dir: str, wanted: Column) -> DataFrame:
+    """Serving rows of the operators that ``wanted`` selects by registry columns.
+
+    The registry is searched first; of the ledger, only the lines of the operators
+    found are aggregated.
+    """
+    S.ensure_checkpoint_dir(spark)
+    entries = E.served_entries(registry_table(spark, tables_dir)).where(wanted).checkpoint()
+    found = L.quarterly_totals(L.lines_of(ledger(spark, tables_dir), entries))
+    return E.dedup_quarters(E.serving_projection(E.valid_totals(E.enrich_with_registry(found, entries))))
+
+
 def serving_checkpointed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table written once to the shared checkpoint folder.
 

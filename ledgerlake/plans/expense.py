@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import session as S
+from ledgerlake.functions.money import WIDE_MONEY
 from ledgerlake.operators import enrich as E
 from ledgerlake.operators import ledger as L
 from ledgerlake.operators import registry as R
@@ -54,8 +55,8 @@ def quarter_start_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarterly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expense per file, operator and quarter, before any registry join."""
-    return C.totals(spark, tables_dir)
+    """Expense per file, operator and quarter, before any registry join, however large."""
+    return L.quarterly_totals(C.ledger(spark, tables_dir), kind=WIDE_MONEY)
 
 
 def clean_cnpj(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ the largest all-period total, found by Spark, when no cnpj is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake import session as S
+from ledgerlake.functions.search import search_filter
 from ledgerlake.operators import search as Q
 from ledgerlake.plans import common as C
 from ledgerlake.sinks import publish as B
@@ -19,38 +21,43 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.read_table(spark, tables_dir, S.API_REQUESTS)
 
 
+def _found(spark: SparkSession, tables_dir: str, q: str | None, field: str | None) -> DataFrame:
+    """Serving rows of the operators that match a search."""
+    return C.serving_of(spark, tables_dir, search_filter(q, field))
+
+
 def search_by_name(spark: SparkSession, tables_dir: str, q: str | None = None) -> DataFrame:
     """Serving rows whose legal name contains q."""
-    return Q.search_rows(C.serving(spark, tables_dir), q, "razao")
+    return Q.search_rows(_found(spark, tables_dir, q, "razao"), q, "razao")
 
 
 def search_by_cnpj(spark: SparkSession, tables_dir: str, q: str | None = None) -> DataFrame:
     """Serving rows whose tax id contains q, ignoring '.', '/' and '-'."""
-    return Q.search_rows(C.serving(spark, tables_dir), q, "cnpj")
+    return Q.search_rows(_found(spark, tables_dir, q, "cnpj"), q, "cnpj")
 
 
 def search_by_state(spark: SparkSession, tables_dir: str, q: str | None = None) -> DataFrame:
     """Serving rows whose state contains q."""
-    return Q.search_rows(C.serving(spark, tables_dir), q, "uf")
+    return Q.search_rows(_found(spark, tables_dir, q, "uf"), q, "uf")
 
 
 def search_by_registration(spark: SparkSession, tables_dir: str, q: str | None = None) -> DataFrame:
     """Serving rows whose registration id contains q."""
-    return Q.search_rows(C.serving(spark, tables_dir), q, "registro")
+    return Q.search_rows(_found(spark, tables_dir, q, "registro"), q, "registro")
 
 
 def count_operators(
     spark: SparkSession, tables_dir: str, q: str | None = None, field: str | None = None
 ) -> DataFrame:
     """Distinct tax ids among serving rows matching a search."""
-    return Q.count_operators(C.serving(spark, tables_dir), q, field)
+    return Q.count_operators(_found(spark, tables_dir, q, field), q, field)
 
 
 def approx_count_operators(
     spark: SparkSession, tables_dir: str, q: str | None = None, field: str | None = None
 ) -> DataFrame:
     """Estimated distinct tax ids among serving rows matching a search."""
-    return Q.approx_count_operators(C.serving(spark, tables_dir), q, field)
+    return Q.approx_count_operators(_found(spark, tables_dir, q, field), q, field)
 
 
 def list_operators(
@@ -63,7 +70,7 @@ def list_operators(
     sort: str | None = None,
 ) -> DataFrame:
     """One page of operators matching a search, totalled per tax id and sorted."""
-    return Q.list_operators(C.serving(spark, tables_dir), page, limit, q, field, sort)
+    return Q.list_operators(_found(spark, tables_dir, q, field), page, limit, q, field, sort)
 
 
 def operator_listing_export(
@@ -74,22 +81,22 @@ def operator_listing_export(
     sort: str | None = None,
 ) -> DataFrame:
     """The full ordered operator listing with positions (all pages at once)."""
-    return Q.operator_listing(C.serving(spark, tables_dir), q, field, sort)
+    return Q.operator_listing(_found(spark, tables_dir, q, field), q, field, sort)
 
 
 def operator_detail(spark: SparkSession, tables_dir: str, cnpj: str | None = None) -> DataFrame:
     """One operator's attributes and all-period total, by exact tax id text."""
-    serving = C.serving_checkpointed(spark, tables_dir)
     if cnpj is not None:
-        return Q.operator_detail(serving, cnpj)
+        return Q.operator_detail(C.serving_of(spark, tables_dir, F.col("cnpj") == F.lit(cnpj)), cnpj)
+    serving = C.serving_checkpointed(spark, tables_dir)
     return Q.detail_for(serving, Q.top_operator_cnpj(serving))
 
 
 def operator_history(spark: SparkSession, tables_dir: str, cnpj: str | None = None) -> DataFrame:
     """One operator's expense per quarter, oldest first, by exact tax id text."""
-    serving = C.serving_checkpointed(spark, tables_dir)
     if cnpj is not None:
-        return Q.operator_history(serving, cnpj)
+        return Q.operator_history(C.serving_of(spark, tables_dir, F.col("cnpj") == F.lit(cnpj)), cnpj)
+    serving = C.serving_checkpointed(spark, tables_dir)
     return Q.history_for(serving, Q.top_operator_cnpj(serving))
 
 

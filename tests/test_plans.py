@@ -77,3 +77,17 @@ def test_verified_broadcast_only_within_the_bound(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" in within
     assert "BroadcastHashJoin" not in beyond
+
+
+@pytest.mark.parametrize(
+    ("job", "wanted"),
+    [
+        (search.search_by_name, {"q": "saude"}), (search.search_by_cnpj, {"q": "1122"}), (search.search_by_state, {"q": "SP"}),
+        (search.search_by_registration, {"q": "10"}), (search.count_operators, {"q": "saude"}), (search.list_operators, {"q": "saude"}),
+        (search.operator_detail, {"cnpj": "x"}), (search.operator_history, {"cnpj": "x"}),
+    ],
+)
+def test_lookups_drop_other_operators_lines_before_aggregating(spark, sf_small, job, wanted):
+    plan = _plan(job(spark, sf_small, **wanted))
+    # Plans are printed from the result down to the scans.
+    assert "LeftSemi" in plan and plan.rindex("HashAggregate") < plan.rindex("LeftSemi") < plan.rindex("ledger_lines")

@@ -47,7 +47,10 @@ def test_pending_quarters_land_once_and_failed_ones_are_tried_again(spark, scrat
 
     assert run(ANSWERS) == [("1T2025", 1, "100001", "1,00"), ("1T2025", 2, "100002", "2,00")]
     assert run(ANSWERS) == []
+    still = lambda: sorted(r.period for r in collect.incremental_ingest(spark, scratch_dir, out_dir=f"{scratch_dir}/out").collect())
+    assert still() == ["2T2025", "3T2025"]
     assert [r[:2] for r in run(ANSWERS | {2: (200, GOOD)})] == [("2T2025", 1), ("2T2025", 2)]
+    assert still() == ["3T2025"]
 
 
 HEADER = "Registro_Operadora ;CNPJ;Razao_Social;Modalidade;UF\n"
