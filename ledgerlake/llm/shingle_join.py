@@ -173,7 +173,7 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
 def _links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Search every block of members (key, block, doc_id, component)."""
-    dealt = texts.join(members, "doc_id").repartition("key", "block").sortWithinPartitions("key", "block")
+    dealt = join_checked(texts, stored(members, "members"), "doc_id", "inner", verify=True).repartition("key", "block").sortWithinPartitions("key", "block")
     return stored(dealt.mapInArrow(partial(_search, percent=percent), "a long, b long"), "shingle-links")
 
 
@@ -242,7 +242,6 @@ def similarity_join(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     shared = _shared_keys(chosen.select("doc_id", F.explode("keys").alias("key")), sizes, percent)
     shared = stored(_shared_keys(shared.select("doc_id", "key"), sizes, percent), "shared")
     rare = stored(_rare_keys(shared), "rare")
-    texts = texts.join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
     connected = connected_components(rare.join(_blocks(rare, "key"), "key").select("doc_id", "first")).withColumnRenamed("node", "doc_id")
     candidates = stored(
         rare.groupBy("doc_id").agg(F.max("size").alias("size")).join(connected, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")),
