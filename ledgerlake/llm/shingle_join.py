@@ -47,8 +47,8 @@ from ledgerlake.llm.words import plain_strings, slices
 from ledgerlake.operators.joins import join_checked
 
 SIMILARITY = 80  # per cent of the union
-SHOWN = 12  # per cent of its shingles that a set shows beyond those that it may lack
-BLOCK = 1_000_000  # shingles of the documents searched in one go
+SHOWN = 25  # per cent of its shingles that a set shows beyond those that it may lack
+BLOCK = 2_000_000  # shingles of the documents searched in one go
 SKIP = 0.0085  # cost of a step in the merge against one in a binary search; sets how many lists count as long
 PRINTS = "doc_id long, n_shingles long, twin binary, keys array<long>"
 MOST_BROADCAST = 2_000_000  # document ids sent to all executors; more are joined by a shuffle
@@ -179,8 +179,8 @@ def _links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _shared_keys(keys: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The keys (doc_id, key) that several documents show, without documents that have too few of them to be linked."""
-    often = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(keys.join(often, "key"), "shared")
+    # Nearly all keys are shown once, so counting them where they meet moves less than a count that is joined back.
+    shared = stored(keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"), "shared")
     common = F.ceil(F.col("size") * percent / 100)
     enough = shared.groupBy("doc_id").agg(F.count("*").alias("found")).join(sizes, "doc_id").withColumn("least", F.greatest(F.lit(1), F.floor(common * SHOWN / 100)))
     return shared.join(enough.where("found >= least").select("doc_id", "size", "least", "shown"), "doc_id")
