@@ -49,20 +49,30 @@ def publish(
     partition_by: tuple[str, ...] = (),
 ) -> int:
     """Write ``df`` as a new version and commit it; returns the version number."""
-    spark = df.sparkSession
     if version is None:
-        current = latest_version(spark, root)
-        version = max(int(time.time() * 1000), (current or 0) + 1)
+        version = _next_version(df.sparkSession, root)
+    _write(df, root, version, partition_by)
+    _commit(df.sparkSession, root, version)
+    return version
+
+
+def _next_version(spark: SparkSession, root: str) -> int:
+    return max(int(time.time() * 1000), (latest_version(spark, root) or 0) + 1)
+
+
+def _write(df: DataFrame, root: str, version: int, partition_by: tuple[str, ...]) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_path(root, version))
+
+
+def _commit(spark: SparkSession, root: str, version: int) -> None:
     commit = spark.range(1).select(
         F.lit(version).cast("bigint").alias("version"),
         F.current_timestamp().alias("committed_at"),
     )
     commit.coalesce(1).write.mode("append").parquet(_commits(root))
-    return version
 
 
 def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -77,8 +87,7 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
 
 def fresh_path(spark: SparkSession, root: str) -> str:
     """A new version folder under ``root`` for outputs that are not Parquet tables."""
-    current = latest_version(spark, root)
-    return version_path(root, max(int(time.time() * 1000), (current or 0) + 1))
+    return version_path(root, _next_version(spark, root))
 
 
 def replace_unless_empty(
@@ -86,11 +95,15 @@ def replace_unless_empty(
 ) -> tuple[DataFrame, bool]:
     """Publish ``df`` unless it has no rows; returns the published table and whether it changed.
 
-    An empty result leaves the previous version in place and visible.
+    The result is computed once: it is written as a new version, which becomes visible
+    only if it has rows. Otherwise the previous version stays in place.
     """
     spark = df.sparkSession
-    if df.isEmpty():
+    version = _next_version(spark, root)
+    _write(df, root, version, partition_by)
+    written = spark.read.schema(df.schema).parquet(version_path(root, version))
+    if written.isEmpty():
         current = read_published(spark, root)
-        return (current if current is not None else df), False
-    v = publish(df, root, partition_by=partition_by)
-    return spark.read.parquet(version_path(root, v)), True
+        return (current if current is not None else written), False
+    _commit(spark, root, version)
+    return written, True
