@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 SPACE = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
 UNSAFE = rf"(^|{SPACE}) ({SPACE}|$)"
 # Distinct pieces remembered by one Python worker; forgetting them changes no result.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 # Words encoded as one text.
 RUN = 2_000
 
