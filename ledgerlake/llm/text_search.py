@@ -53,11 +53,6 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(n)], ["term", "n"])
 
 
-def _runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of several runs, one after the other."""
-    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
 class Shard:
     """The terms of some documents, by document and by term."""
 
@@ -75,26 +70,28 @@ class Shard:
         self.codes = np.empty(len(terms), np.int32)
         self.codes[by_term] = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         rows = np.repeat(np.arange(len(doc_ids), dtype=np.int32), np.diff(ends))[by_term]
-        self.docs, counts = place[rows], counts[by_term].astype(np.float32)
-        self.impacts = counts * np.float32(K1 + 1) / (counts + self.lengths.astype(np.float32)[rows])
+        counts = counts[by_term].astype(np.float32)
+        # A posting is a document's place and the term's impact on its score, side by side.
+        self.postings = np.empty(len(terms), [("doc", np.int32), ("impact", np.float32)])
+        self.postings["doc"] = place[rows]
+        self.postings["impact"] = counts * np.float32(K1 + 1) / (counts + self.lengths.astype(np.float32)[rows])
         common = np.flatnonzero(sizes * COMMON >= len(doc_ids))
         self.row = np.full(len(sizes), -1, np.int32)
         self.row[common] = np.arange(len(common))
         self.common = np.zeros((len(common), len(doc_ids)), np.float32)
         for row, code in enumerate(common):
-            part = slice(self.cuts[code], self.cuts[code + 1])
-            self.common[row, self.docs[part]] = self.impacts[part]
-        self.weights = np.zeros(len(sizes))
+            part = self.postings[self.cuts[code] : self.cuts[code + 1]]
+            self.common[row, part["doc"]] = part["impact"]
 
     def _exact(self, places: np.ndarray, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Scores of the given documents in double precision."""
-        rows = self.order[places]
-        sizes = self.ends[rows + 1] - self.ends[rows]
-        at, of = _runs(self.ends[rows], sizes), np.repeat(np.arange(len(rows)), sizes)
-        self.weights[codes] = weights
-        counts = self.counts[at]
-        scores = np.bincount(of, self.weights[self.codes[at]] * (counts * (K1 + 1) / (counts + self.lengths[rows][of])), len(rows))
-        self.weights[codes] = 0
+        """Scores of the given documents in double precision; ``codes`` ascend."""
+        scores, codes = np.empty(len(places)), codes.astype(np.int32)
+        for i, row in enumerate(self.order[places].tolist()):
+            own = slice(self.ends[row], self.ends[row + 1])
+            at = np.minimum(self.codes[own].searchsorted(codes), own.stop - own.start - 1)
+            shared = np.flatnonzero(self.codes[own][at] == codes)
+            counts = self.counts[own][at[shared]]
+            scores[i] = (weights[shared] * (counts * (K1 + 1) / (counts + self.lengths[row]))).sum()
         return scores
 
     def top(self, queries: list[tuple[int, np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -102,7 +99,7 @@ class Shard:
 
         Documents with the query's own id are left out, and so is a query without matches.
         """
-        size = max(1, BLOCK_SCORES // len(self.doc_ids))
+        size, packed = max(1, BLOCK_SCORES // len(self.doc_ids)), self.postings.view(np.int64)
         for block in (queries[i : i + size] for i in range(0, len(queries), size)):
             asked, factors = [], np.zeros((len(block), len(self.common)), np.float32)
             for i, (_, terms, weights) in enumerate(block):
@@ -116,9 +113,9 @@ class Shard:
                 rare = self.row[codes] < 0
                 if rare.any():
                     begins, ends = self.cuts[codes[rare]], self.cuts[codes[rare] + 1]
-                    parts = [slice(a, b) for a, b in zip(begins.tolist(), ends.tolist())]
-                    impacts = np.concatenate([self.impacts[p] for p in parts]) * np.repeat(weights[rare], ends - begins)
-                    scores += np.bincount(np.concatenate([self.docs[p] for p in parts]), impacts, len(scores))
+                    # As plain numbers, as those are copied many times faster.
+                    found = np.concatenate([packed[a:b] for a, b in zip(begins.tolist(), ends.tolist())]).view(self.postings.dtype)
+                    scores += np.bincount(found["doc"], found["impact"] * np.repeat(weights[rare], ends - begins), len(scores))
                 scores[slice(*np.searchsorted(self.doc_ids, [query, query + 1]))] = 0
                 least = np.partition(scores, -k)[-k] * (1 - ROUNDING) if len(scores) > k else 0
                 places = np.flatnonzero((scores >= least) & (scores > 0))
@@ -186,7 +183,7 @@ def similar_texts(docs: DataFrame, is_query: str, k: int = 10) -> DataFrame:
         F.lit(0).cast("long").alias("n_words"), F.col("terms.term").alias("terms"), F.col("terms.n").alias("counts"),
     )
     own = index.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), F.lit(False).alias("is_query"), "doc_id", "n_words", "terms", "counts")
-    rows = own.union(everywhere).repartition(int(shards), "shard").sortWithinPartitions("shard", "is_query")
+    rows = own.union(everywhere).repartitionById(int(shards), F.col("shard").cast("int")).sortWithinPartitions("shard", "is_query")
     mean = (total["words"] or 0) / max(1, total["docs"])
     found = rows.mapInArrow(_answers(k, total["docs"], mean), "query_id long, doc_ids array<long>, scores array<double>")
     # Sorted by falling score, then by id; a shard's answers stay one row until only the best are left.
