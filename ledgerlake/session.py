@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,20 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def worker_address(spark: SparkSession, folder: str) -> str:
+    """The address under which Python workers find the folder that Spark itself would use.
+
+    Without a scheme, that is a folder of the cluster's default file system, not of
+    each worker's own disk. Hadoop's names for S3 become the one that Arrow knows.
+    """
+    scheme, colon, rest = folder.partition(":")
+    if not colon or "/" in scheme:
+        return worker_address(spark, spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS").rstrip("/") + os.path.abspath(folder))
+    if scheme == "file":
+        return "file:///" + rest.lstrip("/")
+    return "s3:" + rest if scheme in ("s3a", "s3n") else folder
+
+
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Deterministic folder for one job over one input folder.
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal as D
 
 import pytest
 
 from ledgerlake.operators import analysis as N
 from ledgerlake.operators import as_of as T
+from ledgerlake.operators import corrections as K
 from ledgerlake.operators import enrich as E
 from ledgerlake.operators import ledger as L
 from ledgerlake.operators import search as Q
+from ledgerlake.operators import similar_names as M
 from ledgerlake.plans import analysis, streams
 
 from .oracle import assert_same, duck
@@ -23,6 +25,8 @@ JOBS = [
     (analysis.account_mismatches, L.ACCOUNT_MISMATCHES_SQL),
     (analysis.requests_as_of, T.REQUESTS_AS_OF_SQL),
     (analysis.suggest_cnpj_repairs, E.SUGGEST_CNPJ_REPAIRS_SQL),
+    (analysis.similar_companies, M.SIMILAR_COMPANIES_SQL),
+    (analysis.stale_answers, K.STALE_ANSWERS_SQL),
 ]
 
 
@@ -90,3 +94,27 @@ def test_only_direct_children_count(spark):
     )
     got = [(r["account"], r["amount"], r["children_amount"], r["children"]) for r in L.account_mismatches(ledger).collect()]
     assert got == [("41", D(60), D(50), 1)]
+
+
+def test_only_the_time_before_a_correction_is_stale(spark):
+    at = lambda day: datetime(2026, 1, 1, tzinfo=timezone.utc) + timedelta(days=day)
+    files = spark.createDataFrame([("a", at(0)), ("b", at(40)), ("c", at(45)), ("d", at(46))], "source_file string, landed_at timestamp")
+    rows = [("1", "N", "C", "SP", None, "1T", D(t), "x", f) for t, f in ((10, "a"), (12, "b"), (12, "c"), (9, "d"))]
+    asked = spark.createDataFrame(
+        [(day, at(day), "history", "x") for day in (0, 9, 10, 16, 39, 40, 46)] + [(100, at(39), "list", "x"), (101, at(39), "detail", None)],
+        "request_id long, requested_at timestamp, endpoint string, cnpj string",
+    )
+    got = {r["request_id"]: (r["quarters"], r["change"]) for r in K.stale_answers(asked, K.corrections(spark.createDataFrame(rows, SERVING), files)).collect()}
+    assert got == {10: (1, D(2)), 16: (1, D(-1)), 39: (1, D(-1)), 40: (1, D(-3))}
+
+
+def test_names_meet_whatever_their_spelling(spark):
+    # Made-up companies; the first eight digits of a tax id are the company.
+    rows = [
+        ("1", "Saúde Única S/A", "11111111000100"), ("2", "SAUDE UNICA S.A.", "22222222000100"), ("3", "SAUDE UNICA SA", "11111111000200"),
+        ("4", "OUTRA", "33333333000100"), ("5", "Outra.", "33333333000200"), ("6", "SAUDE UNICA S A", "123"), ("7", None, "44444444000100"), ("8", "--", "44444444000100"),
+    ]
+    names = M.company_names(spark.createDataFrame(rows, "reg_id string, legal_name string, cnpj_digits string"))
+    got = {(r["reg_id"], r["companies"], r["other_reg_id"], r["similarity"]) for r in M.similar_companies(names, 60).collect()}
+    assert got == {("1", 2, "2", 100), ("1", 2, "3", 75)}
+    assert M.similar_companies(names.where("false")).count() == 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import enrich as E
 from ledgerlake.plans import common as C
 from ledgerlake.plans import outputs, warehouse
+from ledgerlake.session import worker_address
 from ledgerlake.sinks import exports as X
 from ledgerlake.sinks import publish as B
 
@@ -138,3 +139,21 @@ def test_versions_never_replace_earlier_runs(spark, scratch_dir):
     assert v2 > v1 and first.count() == 3 and second.count() == 5
     assert spark.read.parquet(B.version_path(root, v1)).count() == 3
     assert B.read_published(spark, root).count() == 5
+
+
+def test_workers_write_where_spark_would(spark, scratch_dir):
+    assert worker_address(spark, "/a/b c") == worker_address(spark, "file:/a/b c") == worker_address(spark, "file:///a/b c") == "file:///a/b c"
+    assert worker_address(spark, "s3a://bucket/a") == "s3://bucket/a"
+    assert worker_address(spark, "hdfs://host:8020/a") == "hdfs://host:8020/a"
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "hdfs://host:8020/")
+    try:
+        assert worker_address(spark, "/a/b") == "hdfs://host:8020/a/b"
+    finally:
+        settings.set("fs.defaultFS", before)
+    rows = spark.createDataFrame([("x", 1)], "a string, b int")
+    for folder in (f"{scratch_dir}/with blank", f"file:{scratch_dir}/scheme"):
+        (made,) = X.write_zip(rows, ["A", "B"], "m.csv", folder).collect()
+        with zipfile.ZipFile(made.archive.removeprefix("file:")) as archive:
+            assert archive.read("m.csv").decode("utf-8-sig") == "A;B\nx;1\n"
