@@ -23,6 +23,7 @@ from ledgerlake.llm import huffman
 from ledgerlake.llm.storage import new_folder, stored
 from ledgerlake.llm.tokens import as_binary, encoder, with_end
 from ledgerlake.llm.words import plain_strings, slices
+from ledgerlake.session import worker_address
 
 MAGIC = b"HUFIDS01"
 END_ID = 2
@@ -77,10 +78,11 @@ def id_counts(tokens: DataFrame, kind: str) -> np.ndarray:
 def write_files(tokens: DataFrame, folder: str, kind: str) -> DataFrame:
     """Write (doc_id, ids) in ascending order of doc_id, nulls first; return the manifest of the files."""
     lengths = huffman.code_lengths(id_counts(tokens, kind))
+    address = worker_address(tokens.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, _ = huffman.canonical_codes(lengths)
-        store, root = pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        store, root = pafs.FileSystem.from_uri(address)
         path, first, total, blocks = f"{root}/{uuid.uuid4().hex}.ids", None, 0, []
         store.create_dir(root)
         with store.open_output_stream(path) as out:
@@ -110,9 +112,10 @@ def write_files(tokens: DataFrame, folder: str, kind: str) -> DataFrame:
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
     """Every document of the files: doc_id, start (ids of all documents before it), n_tokens and ids."""
+    address = worker_address(files.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        store, _ = pafs.FileSystem.from_uri(address)
         path, decoder = None, None
         for row in (r for batch in batches for r in batch.to_pylist()):
             with store.open_input_file(row["path"]) as file:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import new_folder, stored
+from ledgerlake.session import worker_address
 
 RECORD_START = b"\x1f\x8b\x08"  # of a compressed record
 SMALLEST_REVISIT = 100  # bytes; shorter payloads are always stored
@@ -48,10 +49,6 @@ def _record(page_id, url: str | None, payload: bytes, digest: str, refers_to) ->
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def _store(folder: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(folder if ":/" in folder else f"file://{folder}")
-
-
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record per page (page_id, url, html); return the manifest: path and size of each file.
 
@@ -68,8 +65,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         long.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits"
     )
 
+    address = worker_address(pages.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store(folder)
+        store, root = pafs.FileSystem.from_uri(address)
         store.create_dir(root)
         path = f"{root}/{uuid.uuid4().hex}.warc.gz"
         with store.open_output_stream(path, compression=None) as out:
@@ -119,9 +118,10 @@ def _candidates(store, path: str, begin: int, end: int) -> Iterator[tuple[int, i
 
 def entry_points(files: DataFrame, folder: str, span: int = RANGE) -> DataFrame:
     """For every range of the files (path, size) that the chain of records enters: path, entry and end."""
+    address = worker_address(files.sparkSession, folder)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = _store(folder)
+        store, _ = pafs.FileSystem.from_uri(address)
         for row in (r for batch in batches for r in batch.to_pylist()):
             pairs = list(_candidates(store, row["path"], row["begin"], row["end"]))
             yield pa.RecordBatch.from_arrays(
@@ -161,9 +161,10 @@ def _parse(content: bytes) -> tuple:
 
 def read_archives(files: DataFrame, folder: str, span: int = RANGE) -> DataFrame:
     """The records of the files (path, size); a revisit has no payload of its own, but its size and digest."""
+    address = worker_address(files.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = _store(folder)
+        store, _ = pafs.FileSystem.from_uri(address)
         kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         names = [x.split()[0] for x in RECORDS.split(", ")]
 

@@ -6,16 +6,18 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-
+import regex
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlake.llm import huffman, web_archives
+from ledgerlake.llm import huffman, toxicity, web_archives
 from ledgerlake.llm.chat_format import conversation_digests
 from ledgerlake.llm.mixing import document_rates
 from ledgerlake.llm.near_duplicates import HASHES, STEP, banding, decisions, near_duplicates
@@ -248,6 +250,40 @@ def test_search_equals_scoring_every_document(docs, monkeypatch, postings):
         assert np.allclose([s for _, _, s in got.get(q, [])], [-s for s, _ in best])
 
 
+def _described(text: str, lexicon: dict[str, float]) -> list[float]:
+    """The features of one text, worked out word by word."""
+    words = [w for w in re.split(r"[ \t-\r]+", text) if w]
+    listed = lambda w: max(lexicon.get(e, 0.0) for e in (w, *(w[:n] + "*" for n in toxicity.STEMS if len(w) > n)))
+    weights, disguised, mixed, second = [], 0, 0, []
+    for i, word in enumerate(words):
+        bare = word.lower().strip(".,;:?\"'()[]{}<>|*%&-#")
+        is_mixed = bool(regex.search(r"\pL[0-9@$!*._-]+\pL|[0-9@$!]\pL+|\pL[0-9@$]", bare))
+        plain = "".join(c for c in bare.translate(toxicity.DISGUISES) if c.isalpha()) if is_mixed else bare
+        weights.append(max(listed(bare), listed(plain)))
+        disguised += is_mixed and listed(plain) > listed(bare)
+        mixed += is_mixed
+        second += [i] * (bare in toxicity.SECOND_PERSON)
+    hits = [i for i, w in enumerate(weights) if w > 0]
+    near = sum(any(abs(i - j) <= toxicity.NEAR_WORDS for j in second) for i in hits)
+    n, letters = max(1, len(words)), max(1, len(regex.findall(r"\pL", text)))
+    capitals, marks = (len(regex.findall(x, "".join(words))) for x in (r"\p{Lu}", r"[^\pL\pN]"))
+    return [
+        len(hits) / n, sum(weights) / n, max(weights, default=0.0), len(hits), near / n, disguised / n,
+        capitals / letters, marks / letters, mixed / n, math.log1p(len(words)),
+    ]
+
+
+def test_toxicity_features_equal_counting_word_by_word():
+    rng, lexicon = random.Random(8), {"idiot": 3.0, "grump*": 1.5, "fool": 2.0}
+    # Made-up insults, open and disguised, among second-person words and plain ones.
+    parts = ["you", "Your", "idiot", "1d1ot!", "f00l,", "(Fool)", "grumpfen", "GRUMPS", "id.iot", "c3po", "quiet", "Été", "...", "a-b", "漢字"]
+    texts = ODD_TEXTS + [" ".join(rng.choices(parts + ["sea"] * 15, k=rng.randint(1, 60))) for _ in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    got = pa.Table.from_batches(toxicity._features(lexicon)(iter([batch]))).to_pylist()
+    for row, text in zip(got, texts, strict=True):
+        assert np.allclose([row[f] for f in toxicity.FEATURES], _described(text or "", lexicon)), text
+
+
 def test_toxicity_is_learned_and_clean_texts_stay_clean(spark):
     rng, rows = random.Random(2), []
     for i, text in enumerate(_texts(600, 9)):
@@ -303,6 +339,11 @@ def test_mix_meets_its_targets_and_keeps_every_document(spark):
     got = document_rates(table.drop("domain"), table, {"a": 0.5, "b": 0.5}).collect()
     totals = [sum(r["tokens"] * r["p"][k] * r["rate"] for r in got) for k in (0, 1)]
     assert len(got) == len(rows) and totals[0] == pytest.approx(totals[1], rel=0.01) and min(r["copies"] for r in got) >= 1
+    # The nearest rates to 1 that meet the targets, solved directly: 1 - p * x, scaled until the lowest is 1.
+    tokens, p, rates = (np.array([r[c] for r in got]) for c in ("tokens", "p", "rate"))
+    now = tokens @ p
+    x = np.linalg.solve((p * tokens[:, None]).T @ p, now - max(now) * np.ones(2))
+    assert np.allclose(rates, (1 - p @ x) / min(1 - x), rtol=0.01)
     assert {r["rate"] for r in document_rates(table, table.where("false"), {}).collect()} == {1.0}
 
 
