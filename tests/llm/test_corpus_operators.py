@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -250,6 +251,17 @@ def test_search_equals_scoring_every_document(docs, monkeypatch, postings):
         assert np.allclose([s for _, _, s in got.get(q, [])], [-s for s, _ in best])
 
 
+def test_shards_are_sent_documents_but_no_copies_of_queries(docs, monkeypatch):
+    def sizes(batches):
+        n = sum(len(b) for b in batches)
+        yield pa.RecordBatch.from_pydict({"query_id": [TaskContext.get().partitionId()], "doc_ids": [[n]], "scores": [[1.0]]})
+
+    monkeypatch.setattr("ledgerlake.llm.text_search.SHARD_POSTINGS", 100)
+    monkeypatch.setattr("ledgerlake.llm.text_search._answers", lambda *_: sizes)
+    received = [r["doc_id"] for r in similar_texts(docs, "true").collect()]
+    assert len(received) > 10 and sum(received) == docs.where("trim(translate(text, '\t\n', '  ')) <> ''").count()
+
+
 def _described(text: str, lexicon: dict[str, float]) -> list[float]:
     """The features of one text, worked out word by word."""
     words = [w for w in re.split(r"[ \t-\r]+", text) if w]
