@@ -3,9 +3,9 @@
 Two documents link if their shingle sets share ``percent`` of their union or more.
 Each then holds at least T shingles of the other, T being that share of its own
 size, so the partners of a document are those that occur T times or more in the
-inverted lists of its shingles. DivideSkip finds them: short lists are merged from
-a heap, and only ids that are frequent there are looked up in the long lists by
-binary search.
+inverted lists of its shingles. DivideSkip finds them: short lists are counted
+together, and only ids that are frequent there are looked up in the long lists by
+binary search. Where those are many, counting the long lists as well is faster.
 
 The lists are spread with the same argument. Equal sets are one class and go on as one
 document. Each set then shows the first of its shingles in a fixed order (that of
@@ -25,12 +25,9 @@ ever written as pairs.
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 from math import log2
 
 import numpy as np
@@ -49,7 +46,8 @@ from ledgerlake.operators.joins import join_checked
 SIMILARITY = 80  # per cent of the union
 SHOWN = 25  # per cent of its shingles that a set shows beyond those that it may lack
 BLOCK = 2_000_000  # shingles of the documents searched in one go
-SKIP = 0.0085  # cost of a step in the merge against one in a binary search; sets how many lists count as long
+SKIP = 0.0085  # sets how many lists count as long
+LOOKUP = 40  # cost of a look-up in a long list against counting one entry
 PRINTS = "doc_id long, n_shingles long, twin binary, keys array<long>"
 MOST_BROADCAST = 2_000_000  # document ids sent to all executors; more are joined by a shuffle
 
@@ -94,6 +92,15 @@ class Lists:
         every, self.owners = every[order], owners[order]
         begins = np.flatnonzero(np.diff(every, prepend=~every[:1]))
         self.shingles, self.cuts = every[begins], np.append(begins, len(every))
+        # Every entry as one number, list first, so that one binary search looks a document up in a list.
+        self.span = int(self.owners.max(initial=0)) + 1
+        self.entries = np.repeat(np.arange(len(begins)), np.diff(self.cuts)) * self.span + self.owners
+
+    def _counts(self, lists: np.ndarray) -> np.ndarray:
+        """How often each document occurs in the given lists."""
+        begins, sizes = self.cuts[lists], self.cuts[lists + 1] - self.cuts[lists]
+        places = np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.owners[places], minlength=self.span)
 
     def occurring(self, shingles: np.ndarray, least: int) -> list[tuple[int, int]]:
         """Documents that hold at least ``least`` of the shingles, and how many they hold."""
@@ -102,20 +109,20 @@ class Lists:
         at = at[inside][self.shingles[at[inside]] == shingles[inside]]
         if len(at) < least:
             return []
-        lists = sorted((self.owners[a:b].tolist() for a, b in zip(self.cuts[at].tolist(), self.cuts[at + 1].tolist())), key=len)
-        n_long = min(least - 1, int(least / (SKIP * log2(len(lists[-1]) + 1) + 1)))
-        short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        found = []
-        for doc, hits in groupby(heapq.merge(*short)):
-            count = sum(1 for _ in hits)
-            for k, ids in enumerate(long):
-                if count + len(long) - k < least:
-                    break
-                place = bisect_left(ids, doc)
-                count += place < len(ids) and ids[place] == doc
-            if count >= least:
-                found.append((doc, count))
-        return found
+        sizes = self.cuts[at + 1] - self.cuts[at]
+        at = at[np.argsort(sizes, kind="stable")]
+        n_long = min(least - 1, int(least / (SKIP * log2(sizes.max() + 1) + 1)))
+        short, long = at[: len(at) - n_long], at[len(at) - n_long :]
+        counts = self._counts(short)
+        docs = np.flatnonzero(counts >= least - n_long)
+        if len(docs) * n_long * LOOKUP > (self.cuts[long + 1] - self.cuts[long]).sum():
+            counts = (counts + self._counts(long))[docs]
+        else:
+            wanted = long[:, None] * self.span + docs
+            places = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+            counts = counts[docs] + (self.entries[places] == wanted).sum(axis=0)
+        enough = counts >= least
+        return list(zip(docs[enough].tolist(), counts[enough].tolist()))
 
 
 def links_among(ids: list[int], groups: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -77,3 +78,23 @@ def test_join_with_hot_keys_equals_a_plain_join(spark):
     table = rows.where("k is not null").groupBy("k").count().selectExpr("k", "count as n", "k * 2 as twice").where("k % 3 <> 0")
     got = sorted(join_spread(rows, table, "k", 4_000).collect(), key=str)
     assert got == sorted(rows.join(table.drop("n"), "k", "left").select("x", "k", "twice").collect(), key=str)
+
+
+@pytest.mark.parametrize("lookup", [0, 10**9])  # long lists are always looked up, or always counted
+def test_long_lists_give_the_same_either_way(monkeypatch, lookup):
+    monkeypatch.setattr(shingle_join, "LOOKUP", lookup)
+    test_lists_find_what_counting_finds()
+
+
+def test_frequent_shingles_are_not_walked_through_one_by_one():
+    """Documents that share a passage but are not similar, as in pages of one template: calls must not grow with their lists."""
+    rng, calls = np.random.default_rng(3), []
+    passage = np.arange(100, dtype=np.uint64)
+    sets = {i: np.concatenate([passage, np.sort(rng.integers(1_000, 2**40, 200)).astype(np.uint64)]) for i in range(300)}
+    lists = shingle_join.Lists(sets)
+    sys.setprofile(lambda frame, event, _: calls.append(event))
+    try:
+        found = lists.occurring(sets[7], 90)
+    finally:
+        sys.setprofile(None)
+    assert dict(found) == {i: 300 if i == 7 else 100 for i in sets} and len(calls) < 300
