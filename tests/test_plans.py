@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ledgerlake.operators import ledger as L
 from ledgerlake.plans import common as C
 from ledgerlake.plans import reports, search, warehouse
 
@@ -91,3 +92,14 @@ def test_lookups_drop_other_operators_lines_before_aggregating(spark, sf_small,
     plan = _plan(job(spark, sf_small, **wanted))
     # Plans are printed from the result down to the scans.
     assert "LeftSemi" in plan and plan.rindex("HashAggregate") < plan.rindex("LeftSemi") < plan.rindex("ledger_lines")
+
+
+@pytest.mark.parametrize("job", [L.period_files])
+def test_copies_are_sought_among_a_bounded_number_of_lines(spark, monkeypatch, job):
+    monkeypatch.setattr(L, "LINES_PER_TASK", 10)
+    rows = [("a/1T2024.csv", "1T2024", n % 50, str(n % 50)) for n in range(60)]
+    found = job(spark.createDataFrame(rows, "source_file string, folder string, line_no long, reg_id string"))
+    # One shuffle on the line key into 1 + 60 / 10 tasks, and no search for copies before it.
+    before, dealt, after = found._jdf.queryExecution().executedPlan().toString().partition("REPARTITION_BY_NUM")
+    assert dealt and re.search(r"hashpartitioning\(source_file#\d+, line_no#\d+L, 7\), $", before) and "HashAggregate" not in after
+    assert sum(r["lines"] for r in found.collect()) == 50 if "lines" in found.columns else found.count() == 50
