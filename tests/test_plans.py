@@ -94,7 +94,7 @@ def test_lookups_drop_other_operators_lines_before_aggregating(spark, sf_small,
     assert "LeftSemi" in plan and plan.rindex("HashAggregate") < plan.rindex("LeftSemi") < plan.rindex("ledger_lines")
 
 
-@pytest.mark.parametrize("job", [L.period_files])
+@pytest.mark.parametrize("job", [L.period_files, L.registration_ids])
 def test_copies_are_sought_among_a_bounded_number_of_lines(spark, monkeypatch, job):
     monkeypatch.setattr(L, "LINES_PER_TASK", 10)
     rows = [("a/1T2024.csv", "1T2024", n % 50, str(n % 50)) for n in range(60)]
