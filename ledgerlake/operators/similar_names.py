@@ -3,12 +3,17 @@
 Names are compared by their groups of three letters. If two names share enough of
 them, they also share one of their rarest: of n groups, only the
 ``n - ceil(share * n) + 1`` rarest need to be looked at. So names meet over groups
-that few others have, never over common words such as "SAUDE", and every pair found
-is then checked on all its groups.
+that few others have, never over common words such as "SAUDE". Where a registry
+repeats its words so often that even a rare group brings thousands of names
+together, these meet over a second group, the rarest among themselves. Of every two
+names that meet, a bit pattern of their groups tells most of the different ones
+apart, and the rest are checked on all groups.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +25,17 @@ ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
 PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCN"
 # Least share of letter groups, in per cent, that two names have in common.
 SIMILARITY = 80
+# Names that may meet over one letter group, and how many groups are tried to tell more of them apart.
+MEETING = 10_000
+MOST_GROUPS = 3
+# Stands for the end of a name; greater than any letter group.
+END = 2**31 - 1
 
 
 def _letter_groups(name: str) -> Column:
-    return F.expr(f"array_distinct(transform(sequence(1, length({name})), i -> substring(concat(' ', {name}, ' '), i, 3)))")
+    """The distinct groups of three characters, seven bits each, of a name of plain capitals, digits and spaces."""
+    at = lambda place: f"ascii(substring(concat(' ', {name}, ' '), {place}, 1))"
+    return F.expr(f"array_distinct(transform(sequence(1, length({name})), i -> {at('i')} * 16384 + {at('i + 1')} * 128 + {at('i + 2')}))")
 
 
 def company_names(reg_table: DataFrame) -> DataFrame:
@@ -40,25 +52,61 @@ def company_names(reg_table: DataFrame) -> DataFrame:
     )
 
 
-def similar_names(names: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def _meetings(profiles: DataFrame, similarity: int, most: int) -> DataFrame:
+    """Places (``block``) and the names that meet there; every two similar names meet at least once.
+
+    A name goes to the places of its rarest groups. At a place that more than ``most``
+    names may reach, each is sent on by the groups that it has left, ranked by how many
+    of the names there have them. ``spare`` is the number of groups left that a similar
+    name may lack.
+    """
+    spare = F.col("size") - F.ceil(F.col("size") * similarity / 100).cast("int")
+    here = profiles.select(F.array().cast("array<int>").alias("block"), "name", spare.alias("spare"), F.concat("letters", F.array(F.lit(END))).alias("left"))
+    meetings = []
+    for _ in range(MOST_GROUPS):
+        single = here.select("block", "name", "spare", F.explode("left").alias("letters"))
+        frequency = single.groupBy("block", "letters").agg(F.count("*").alias("n"))
+        ranked = join_checked(single, frequency, ["block", "letters"], "inner").groupBy("block", "name", "spare").agg(
+            F.sort_array(F.collect_list(F.struct("n", "letters"))).alias("ranked")
+        )
+        sent = ranked.select("*", F.posexplode(F.slice("ranked", F.lit(1), F.col("spare") + 1)).alias("place", "by")).where("by.n > 1").select(
+            F.concat("block", F.array("by.letters")).alias("block"), "name", (F.col("spare") - F.col("place")).alias("spare"),
+            F.slice(F.col("ranked.letters"), F.col("place") + 2, F.size("ranked")).alias("left"), "by.n",
+        ).checkpoint()
+        crowded = (F.col("n") > most) & (F.size("left") > 0)
+        meetings.append(sent.where(~crowded))
+        here = sent.where(crowded)
+        if here.isEmpty():
+            break
+    else:
+        meetings.append(here)
+    return reduce(DataFrame.union, meetings).select("block", "name")
+
+
+def similar_names(names: DataFrame, similarity: int = SIMILARITY, most: int = MEETING) -> DataFrame:
     """Pairs of different names (name < other_name) that share at least ``similarity`` per cent of their letter groups.
 
-    Reads ``names`` several times.
+    Names are those of ``company_names``, in plain capitals. About ``most``
+    names are compared with each other in one place.
     """
-    groups = names.select("name", F.explode(_letter_groups("name")).alias("letters"))
-    frequency = groups.groupBy("letters").agg(F.count("*").alias("n"))
-    ranked = join_checked(groups, frequency, "letters", "inner").groupBy("name").agg(
-        F.sort_array(F.collect_list(F.struct("n", "letters"))).alias("ranked")
-    )
-    size = F.size("ranked")
-    rarest = F.slice("ranked", F.lit(1), size - F.ceil(size * similarity / 100).cast("int") + 1)
-    keys = ranked.select("name", size.alias("size"), F.explode(rarest["letters"]).alias("letters"))
-    others = keys.select("letters", F.col("name").alias("other_name"), F.col("size").alias("other_size"))
+    pattern = "aggregate(letters, 0L, (bits, x) -> bits ^ shiftleft(1L, pmod(hash(x), 64)))"
+    letters = names.select("name", _letter_groups("name").alias("letters")).checkpoint()
+    profiles = letters.selectExpr("*", "size(letters) AS size", f"{pattern} AS pattern").checkpoint()
+    sides = join_checked(_meetings(profiles, similarity, most), profiles.drop("letters"), "name", "inner")
+    others = sides.select("block", *(F.col(c).alias(f"other_{c}") for c in ("name", "size", "pattern")))
     alike_in_size = f"100 * least(size, other_size) >= {similarity} * greatest(size, other_size)"
-    met = keys.join(others, "letters").where("name < other_name").where(alike_in_size).select("name", "other_name", "size", "other_size").distinct()
-    shared = F.size(F.array_intersect(_letter_groups("name"), _letter_groups("other_name")))
+    # Each bit that differs takes a group that only one of the names has.
+    apart = "bit_count(pattern ^ other_pattern)"
+    alike_in_pattern = f"100 * (size + other_size - {apart}) >= {similarity} * (size + other_size + {apart})"
+    met = sides.join(others, "block").where("name < other_name").where(alike_in_size).where(alike_in_pattern)
+    # Checked once for each pair, after the join: in its inner loop, even pairs told apart by their patterns would be slow.
+    pairs = met.groupBy("name", "other_name").agg(F.max("size").alias("size"), F.max("other_size").alias("other_size"))
+    letters = profiles.select("name", "letters")
+    other_letters = profiles.select(F.col("name").alias("other_name"), F.col("letters").alias("other_letters"))
+    shared = F.size(F.array_intersect("letters", "other_letters"))
     share = F.floor(100 * shared / (F.col("size") + F.col("other_size") - shared)).cast("int")
-    return met.select("name", "other_name", share.alias("similarity")).where(F.col("similarity") >= similarity)
+    checked = join_checked(join_checked(pairs, letters, "name", "inner"), other_letters, "other_name", "inner")
+    return checked.select("name", "other_name", share.alias("similarity")).where(F.col("similarity") >= similarity)
 
 
 def similar_companies(names: DataFrame, similarity: int = SIMILARITY) -> DataFrame:

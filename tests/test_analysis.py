@@ -118,3 +118,15 @@ def test_names_meet_whatever_their_spelling(spark):
     got = {(r["reg_id"], r["companies"], r["other_reg_id"], r["similarity"]) for r in M.similar_companies(names, 60).collect()}
     assert got == {("1", 2, "2", 100), ("1", 2, "3", 75)}
     assert M.similar_companies(names.where("false")).count() == 0
+
+
+def test_crowded_names_are_told_apart_by_further_letter_groups(spark):
+    # Made-up names: few words and many numbers, so that every letter group is shared by many.
+    texts = [f"{a} {b} {n}" for a in ("VALE", "ORBE", "LUZ") for b in ("SAUDE", "PLANOS DE SAUDE COOPERATIVA") for n in range(100, 120)] + ["A", "AA", "AAA", "AAAA"]
+    groups = {t: {f" {t} "[i : i + 3] for i in range(len(t))} for t in texts}
+    share = lambda a, b: 100 * len(groups[a] & groups[b]) // len(groups[a] | groups[b])
+    names = spark.createDataFrame([(t,) for t in texts], "name string")
+    for least in (50, 80):
+        expected = sorted((a, b, share(a, b)) for a in texts for b in texts if a < b and share(a, b) >= least)
+        for most in (3, 30, 1000):
+            assert sorted(map(tuple, M.similar_names(names, least, most).collect())) == expected
